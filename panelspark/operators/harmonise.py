@@ -25,7 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelspark.functions.timeparse import parse_update_time
+from panelspark.functions.grid import snap
+from panelspark.functions.timeparse import (STATE_UPDATE_TIME_FORMAT, parse_update_time,
+                                            parse_with_format)
 
 # Older header names of the daily report files and their canonical names.
 HEADER_RENAMES = {
@@ -126,7 +128,7 @@ def double_text(c: Column) -> Column:
     digits = F.concat(lead, frac)
     small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
     int_len = exp + 1
-    tail =F.when(F.length(digits) > int_len,
+    tail = F.when(F.length(digits) > int_len,
                   digits.substr(int_len + 1, F.length(digits))).otherwise(F.lit("0"))
     large = F.concat(
         sign,
@@ -166,3 +168,35 @@ def harmonise_reports(raw: DataFrame) -> DataFrame:
         lat_lon.alias("lat_lon"),
     )
     return out
+
+
+STATE_REPORT_COLUMNS = [
+    "province_state", "country_region", "last_update", "latitude", "longitude",
+    "confirmed", "deaths", "recovered", "active", "fips", "incident_rate",
+    "people_tested", "mortality_rate", "uid", "iso3", "testing_rate",
+]
+
+# Pseudo-state line of the state-level files that carries only recoveries.
+PSEUDO_STATE = "Recovered"
+
+
+def clean_state_reports(raw: DataFrame) -> DataFrame:
+    """Cleaned state-level report lines.
+
+    Drops the pseudo-state and lines without a state, makes a null
+    ``active`` 0, derives a null ``recovered`` as confirmed - deaths - active,
+    snaps coordinates to the 5e-8 grid and parses the update time.
+    """
+    kept = raw.where(F.col("province_state").isNotNull()
+                     & (F.col("province_state") != F.lit(PSEUDO_STATE)))
+    active = F.coalesce(F.col("active"), F.lit(0).cast("bigint"))
+    recovered = F.coalesce(F.col("recovered"),
+                           F.col("confirmed") - F.col("deaths") - active)
+    out = kept.withColumns({
+        "last_update": parse_with_format(F.col("last_update"), STATE_UPDATE_TIME_FORMAT),
+        "latitude": snap(F.col("lat")),
+        "longitude": snap(F.col("long_")),
+        "active": active,
+        "recovered": recovered,
+    })
+    return out.select(*STATE_REPORT_COLUMNS)

@@ -56,14 +56,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpoint_root_or_none(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder, or None when none is configured."""
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        return None
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/panelspark/{purpose}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``SparkContext.checkpoint`` use the configured shared folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
+def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
+    """Make ``DataFrame.checkpoint`` use the configured shared folder.
+
+    Returns the folder, or None when the session names none (then callers
+    keep the lineage and rely on persisting instead).
+    """
+    root = checkpoint_root_or_none(spark)
+    if root and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
