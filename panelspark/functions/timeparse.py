@@ -39,8 +39,23 @@ def parse_with_format(c: Column | str, fmt: str) -> Column:
 
 
 def parse_update_time(c: Column | str, formats=UPDATE_TIME_FORMATS) -> Column:
-    """First successful parse of ``c`` among ``formats`` (null if none)."""
-    return F.coalesce(*[parse_with_format(c, f) for f in formats])
+    """First successful parse of ``c`` among ``formats`` (null if none).
+
+    With the default shapes, a cheap look at the text picks the one shape
+    that can match it (a ``T``, else a ``-``, else the length of the year
+    after the last ``/``), so a row costs one parse instead of up to four
+    failing ones.  Texts no test recognises still try every shape in order.
+    """
+    if tuple(formats) != UPDATE_TIME_FORMATS:
+        return F.coalesce(*[parse_with_format(c, f) for f in formats])
+    text = _as_col(c)
+    slash_yyyy, slash_yy, iso_t, iso_space = (parse_with_format(text, f) for f in formats)
+    year = F.substring_index(F.substring_index(text, " ", 1), "/", -1)
+    return (F.when(text.contains("T"), iso_t)
+            .when(text.contains("-") & ~text.contains("/"), iso_space)
+            .when(text.contains("/") & (F.length(year) == 4), slash_yyyy)
+            .when(text.contains("/") & (F.length(year) == 2), slash_yy)
+            .otherwise(F.coalesce(slash_yyyy, slash_yy, iso_t, iso_space)))
 
 
 def update_time_shape(c: Column | str, formats=UPDATE_TIME_FORMATS) -> Column:

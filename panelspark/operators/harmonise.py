@@ -134,9 +134,12 @@ def double_text(c: Column) -> Column:
         sign,
         F.rpad(digits, F.greatest(int_len, F.length(digits)), "0").substr(F.lit(1), int_len),
         F.lit("."), tail)
-    return (F.when(exp.isNull(), s)
-            .when(exp < 0, small)
-            .otherwise(large))
+    positional = (F.when(exp.isNull(), s)
+                  .when(exp < 0, small)
+                  .otherwise(large))
+    # Only exponent forms need the rewrite; the test keeps the regular
+    # expressions off the common path.
+    return F.when(s.contains("E"), positional).otherwise(s)
 
 
 def fill_counts(confirmed: Column, deaths: Column, recovered: Column,
