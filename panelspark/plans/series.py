@@ -3,7 +3,8 @@
 * the wide confirmed/recovered series reshaped to one row per place and day,
   and summed to one row per country and day;
 * the mobility report summed per country and day, joined to the confirmed
-  series, and rank-correlated with it (one country, or all countries);
+  series, and rank-correlated with it (one country, or all countries, also
+  with the case counts taken 0 to 21 days after the mobility day);
 * day-of-year features, the closed-form elastic-net forecast of every
   country, its fit error, the cross-validated model search per country, and
   chart-ready actual-plus-forecast points.
@@ -36,6 +37,10 @@ MOBILITY_MEASURES = (
 )
 MOBILITY_SUFFIX = "_percent_change_from_baseline"
 
+# Largest delay, in days, between a mobility change and the case counts
+# that the lagged correlation looks at.
+MAX_MOBILITY_LAG = 21
+
 
 def wide_to_long_confirmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide confirmed series as one row per place and day."""
@@ -85,6 +90,28 @@ def mobility_correlation_by_country(spark: SparkSession, data_dir: str) -> DataF
                             pair_col="measure")
 
 
+def mobility_lagged_correlation(spark: SparkSession, data_dir: str,
+                                max_lag: int = MAX_MOBILITY_LAG) -> DataFrame:
+    """Confirmed counts against each mobility measure ``lag`` days earlier.
+
+    For every country and every lag from 0 to ``max_lag`` days, the Spearman
+    correlation of the confirmed count on day ``d + lag`` with each mobility
+    measure on day ``d``: how long a change in movement takes to reach the
+    case counts.  Each country-day of mobility is repeated once per lag
+    before one join with the confirmed series; the ranks are then taken per
+    (country, lag) in one pass, so all countries and lags are one job.
+    Returns ``(country_region, lag, measure, rho, n)``.
+    """
+    measures = [out for _, out in MOBILITY_MEASURES]
+    shifted = (mobility_daily(spark, data_dir)
+               .select(KEY, "date", *measures,
+                       F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag"))
+               .withColumn("date", F.date_add(F.col("date"), F.col("lag"))))
+    joined = shifted.join(country_series_confirmed(spark, data_dir), [KEY, "date"], "inner")
+    return C.spearman_pairs(joined, _mobility_pairs(), [KEY, "lag"],
+                            require_complete=["confirmed", *measures], pair_col="measure")
+
+
 def mobility_correlation_country(spark: SparkSession, data_dir: str,
                                  country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Confirmed-versus-mobility Spearman correlations of one country."""
