@@ -56,6 +56,7 @@ ANALYSES: tuple[tuple[str, Analysis], ...] = (
     ("forecast_chart_confirmed", series.forecast_chart_confirmed),
     ("forecast_chart_recovered", series.forecast_chart_recovered),
     ("mobility_correlation_by_country", series.mobility_correlation_by_country),
+    ("mobility_lagged_correlation", series.mobility_lagged_correlation),
 )
 
 SUMMARY_SCHEMA = "analysis string, rows long, seconds double, output string"
