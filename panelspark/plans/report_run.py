@@ -62,8 +62,12 @@ ANALYSES: tuple[tuple[str, Analysis], ...] = (
 SUMMARY_SCHEMA = "analysis string, rows long, seconds double, output string"
 
 
-def _run_one(name: str, df: DataFrame, out_dir: str | None) -> tuple[str, int, float, str | None]:
+def _run_one(spark: SparkSession, data_dir: str, name: str, fn: Analysis,
+             out_dir: str | None) -> tuple[str, int, float, str | None]:
+    # The clock starts before the plan is built: model searches fit while
+    # their analysis DataFrame is being created.
     start = time.perf_counter()
+    df = fn(spark, data_dir)
     obs = Observation(name)
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     path = f"{out_dir.rstrip('/')}/{name}" if out_dir else None
@@ -100,7 +104,7 @@ def outbreak_report_run(spark: SparkSession, data_dir: str,
     try:
         with shared_reports(spark, data_dir, table):
             for name, fn in analyses:
-                summary.append(_run_one(name, fn(spark, data_dir), out_dir))
+                summary.append(_run_one(spark, data_dir, name, fn, out_dir))
     finally:
         if persisted:
             table.unpersist()
