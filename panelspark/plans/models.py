@@ -109,7 +109,7 @@ def _frame(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
 
 
 def fit_model(spark: SparkSession, data_dir: str, model: str = "world",
-              parallelism: int = 4) -> tuple[RF.ForestFit, DataFrame]:
+              parallelism: int | None = None) -> tuple[RF.ForestFit, DataFrame]:
     """The cross-validated forest of ``model`` and its frame."""
     key = (spark.sparkContext.applicationId, data_dir, model)
     if key not in _FITS:
