@@ -1,8 +1,7 @@
 """The whole outbreak report as one job, from the raw tables to every result.
 
 The daily report lines are harmonised once and that table is materialised
-(written under ``out_dir``, else checkpointed to the cluster's shared
-checkpoint folder, else persisted), so the rankings, totals, trends,
+(written under ``out_dir``, else below the cluster's shared folder), so the rankings, totals, trends,
 correlations and model frames all start from it instead of harmonising the
 raw lines again.  Every analysis then runs to completion: with ``out_dir``
 its result is written there as Parquet, one folder per analysis; without, it
@@ -18,13 +17,12 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.plans import models, series, snapshots, trends
 from panelspark.plans.inputs import shared_reports
-from panelspark.session import checkpoint_root_or_none, ensure_checkpoint_dir
+from panelspark.session import materialise
 
 Analysis = Callable[[SparkSession, str], DataFrame]
 
@@ -78,34 +76,22 @@ def _run_one(spark: SparkSession, data_dir: str, name: str, fn: Analysis,
     return name, int(obs.get["rows"]), round(time.perf_counter() - start, 3), path
 
 
-def _materialise(spark: SparkSession, reports: DataFrame,
-                 out_dir: str | None) -> tuple[DataFrame, str | None, bool]:
-    """The harmonised table cut from its lineage, where it lives, and if persisted."""
-    if out_dir:
-        path = f"{out_dir.rstrip('/')}/ingest_daily_reports"
-        reports.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path), path, False
-    if checkpoint_root_or_none(spark):
-        ensure_checkpoint_dir(spark)
-        return reports.checkpoint(eager=True), None, False
-    return reports.persist(StorageLevel.MEMORY_AND_DISK), None, True
-
-
 def outbreak_report_run(spark: SparkSession, data_dir: str,
                         out_dir: str | None = None,
                         analyses: tuple[tuple[str, Analysis], ...] = ANALYSES) -> DataFrame:
     """Run the ingest and every analysis of ``data_dir``; one summary row each."""
     start = time.perf_counter()
     reports = snapshots.ingest_daily_reports(spark, data_dir)
-    table, path, persisted = _materialise(spark, reports, out_dir)
+    path = f"{out_dir.rstrip('/')}/ingest_daily_reports" if out_dir else None
+    if path:
+        reports.write.mode("overwrite").parquet(path)
+        table = spark.read.parquet(path)
+    else:
+        table = materialise(reports, "harmonised")
     ingest_rows = table.count()
     summary = [("ingest_daily_reports", ingest_rows,
                 round(time.perf_counter() - start, 3), path)]
-    try:
-        with shared_reports(spark, data_dir, table):
-            for name, fn in analyses:
-                summary.append(_run_one(spark, data_dir, name, fn, out_dir))
-    finally:
-        if persisted:
-            table.unpersist()
+    with shared_reports(spark, data_dir, table):
+        for name, fn in analyses:
+            summary.append(_run_one(spark, data_dir, name, fn, out_dir))
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)

@@ -2,14 +2,15 @@
 
 Jobs never pick machine-local temporary folders: anything they must write
 (lineage cuts, streaming state, intermediate tables) goes below the shared
-folder the cluster names in ``spark.checkpoint.dir``.
+folder the cluster names in ``spark.checkpoint.dir``, or below the session's
+warehouse folder where that setting is missing.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  AQE re-plans joins and coalesces
 # shuffle partitions at run time; skew-join splitting handles the hot country.
@@ -40,28 +41,15 @@ def build_session(master: str | None = None, app_name: str = "panelspark",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster.
+    """The folder shared by all machines of the cluster for intermediate data.
 
-    Read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
-    directory).  Raises when neither is set: callers on a cluster must
-    configure a shared folder; tests set their own.
+    Read from ``spark.checkpoint.dir``, else from the checkpoint directory of
+    the running context, else from the session's warehouse folder, which every
+    machine reaches as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder "
-            "(e.g. an object-store or HDFS path) for checkpoints and state")
-    return root.rstrip("/")
-
-
-def checkpoint_root_or_none(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder, or None when none is configured."""
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        return None
+    return (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -69,13 +57,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/panelspark/{purpose}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
-    """Make ``DataFrame.checkpoint`` use the configured shared folder.
-
-    Returns the folder, or None when the session names none (then callers
-    keep the lineage and rely on persisting instead).
-    """
-    root = checkpoint_root_or_none(spark)
-    if root and not spark.sparkContext.getCheckpointDir():
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` use the shared folder, and return it."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def materialise(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and read it back.
+
+    Cuts the lineage at a table that survives the loss of any executor.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
