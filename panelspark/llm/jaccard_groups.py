@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.shingles import mixed, shingle_sets
@@ -36,6 +36,8 @@ PERCENT = 80
 BANDS, ROWS = 40, 5
 #: Documents in one part of a block at most, apart from chance.
 BLOCK = 4096
+#: Bits of the filter that picks the texts to compare: 16 MB.
+FILTER_BITS = 1 << 27
 SKETCH = "struct<shingles: long, low: long, high: long, bands: array<long>>"
 
 
@@ -44,7 +46,7 @@ def _factors() -> np.ndarray:
     return mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def sketch(text):
+def sketch(text: Column) -> Column:
     """Size, digest and minhash bands of each text's set of shingles."""
     @F.arrow_udf(SKETCH)
     def sketches(texts: pa.Array) -> pa.Array:
@@ -64,15 +66,15 @@ def sketch(text):
                 bands.append(band.view(np.int64))
             else:
                 bands.append(None)
-        as_long = lambda x: pa.array(np.array(x, np.uint64).view(np.int64))
+        longs = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (low, high)]
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), as_long(low), as_long(high), pa.array(bands, pa.list_(pa.int64()))],
+            [pa.array(sizes, pa.int64()), *longs, pa.array(bands, pa.list_(pa.int64()))],
             ["shingles", "low", "high", "bands"])
 
     return sketches(text)
 
 
-def shingle_bytes(text):
+def shingle_bytes(text: Column) -> Column:
     """Each text's set of shingles, as the bytes of its sorted hashes."""
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
@@ -81,6 +83,30 @@ def shingle_bytes(text):
     return packed(text)
 
 
+def among(ids: DataFrame, doc_id: Column) -> Column:
+    """False for ids that aren't in ``ids`` (one column, doc_id); true for all others and a few more.
+
+    A bitmap of hashed ids, as large for any number of them, spares texts that
+    aren't wanted the way through a shuffle.
+    """
+    def place(column: Column) -> tuple[Column, Column]:
+        position = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+        return F.bitmap_bucket_number(position), F.bitmap_bit_position(position)
+
+    bucket, bit = place(F.col("doc_id"))
+    bitmap = np.zeros(FILTER_BITS // 8 + 4096, np.uint8)
+    for number, part in ids.groupBy(bucket).agg(F.bitmap_construct_agg(bit)).collect():
+        bitmap[number * len(part):(number + 1) * len(part)] = np.frombuffer(part, np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf("boolean")
+    def found(buckets: pa.Array, bits: pa.Array) -> pa.Array:
+        at = buckets.to_numpy(zero_copy_only=False) * 32768 + bits.to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    return found(*place(doc_id))
+
+
 def join_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) within each (block, part) of ``members``.
 
@@ -152,7 +178,8 @@ def similar_links(docs: DataFrame, distinct: DataFrame, percent: int) -> DataFra
                          .where("n > 1").drop("n"), "shared-bands")
     members = materialise(bands.join(shared, "band").select("block", "doc").distinct(), "blocks")
     wanted = members.select(F.col("doc").alias("doc_id")).distinct()
-    sets = materialise(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = materialise(docs.where(among(wanted, F.col("doc_id")))
+                       .join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                        .select(F.col("doc_id").alias("doc"), shingle_bytes(F.col("text")).alias("set")), "shingle-sets")
 
     parts = materialise(members.groupBy("block").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")), "parts")

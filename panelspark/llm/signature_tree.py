@@ -15,9 +15,13 @@ usually settles everything.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 BITS, FAN = 2048, 8
+#: Pairs of nodes looked at together.
+LOT = 1024
 
 
 def similar(overlap: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -53,33 +57,38 @@ class Tree:
         most = np.minimum(most, np.minimum(high[a], high[b]))
         return similar(most, low[a] + low[b], percent)
 
-    def pairs(self, groups: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of sets of different groups that the nodes' bounds can't exclude."""
-        a = b = np.zeros(1, np.int64)
-        for level in range(len(self.levels) - 1, -1, -1):
+    def pairs(self, groups: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of sets of different groups that the nodes' bounds can't exclude.
+
+        They come in small lots, the deepest first.  ``groups`` may change
+        between lots; pairs that it has joined by then are left out.
+        """
+        ahead = [(len(self.levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
+        while ahead:
+            level, a, b = ahead.pop()
             cuts = np.arange(0, len(groups), FAN ** level)
             lowest, highest = np.minimum.reduceat(groups, cuts), np.maximum.reduceat(groups, cuts)
             apart = np.minimum(lowest[a], lowest[b]) < np.maximum(highest[a], highest[b])
             a, b = a[apart], b[apart]
             keep = self.possible(level, a, b, percent)
             a, b = a[keep], b[keep]
-            if level:
-                child = np.arange(FAN)
-                count = len(self.levels[level - 1][0])
-                a, b = (np.repeat(a, FAN * FAN) * FAN + np.tile(np.repeat(child, FAN), len(a)),
-                        np.repeat(b, FAN * FAN) * FAN + np.tile(child, FAN * len(b)))
-                inside = (a <= b) & (b < count)
-                a, b = a[inside], b[inside]
-        return a, b
+            if not level:
+                yield a, b
+                continue
+            child = np.arange(FAN)
+            a, b = (np.repeat(a, FAN * FAN) * FAN + np.tile(np.repeat(child, FAN), len(a)),
+                    np.repeat(b, FAN * FAN) * FAN + np.tile(child, FAN * len(b)))
+            inside = (a <= b) & (b < len(self.levels[level - 1][0]))
+            a, b = a[inside], b[inside]
+            ahead.extend((level - 1, a[i:i + LOT], b[i:i + LOT]) for i in range(0, len(a), LOT))
 
 
 def links(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Enough similar pairs to connect all sets that chains of similar pairs connect.
 
-    ``groups`` numbers sets that are already known to be connected alike; it
-    is updated in place.
+    ``groups`` numbers alike the sets that are already known to be connected.
     """
-    found = []
+    found, groups = [], groups.copy()
 
     def connect(a: int, b: int) -> None:
         found.append((a, b))
@@ -92,10 +101,13 @@ def links(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> list[tupl
                 connect(0, i)
     if len(sets) > 2 and (groups != groups[0]).any():
         order = np.argsort([len(s) for s in sets], kind="stable")
-        a, b = Tree([sets[i] for i in order]).pairs(groups[order], percent)
-        for i, j in zip(order[a].tolist(), order[b].tolist()):
-            if groups[i] != groups[j] and similar(common(sets[i], sets[j]), len(sets[i]) + len(sets[j]), percent):
-                connect(i, j)
+        sets, groups = [sets[i] for i in order], groups[order]
+        offset = len(found)
+        for a, b in Tree(sets).pairs(groups, percent):
+            for i, j in zip(a.tolist(), b.tolist()):
+                if groups[i] != groups[j] and similar(common(sets[i], sets[j]), len(sets[i]) + len(sets[j]), percent):
+                    connect(i, j)
+        found[offset:] = [(int(order[i]), int(order[j])) for i, j in found[offset:]]
     return found
 
 
