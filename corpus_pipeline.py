@@ -21,7 +21,7 @@ MIXTURE_SHARE = 0.9
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier doesn't find toxic."""
     score = toxicity.toxicity(F.col("text"), jobs.toxicity_model(spark, sf_dir))
-    return docs.withColumn("_score", score).where("_score < 0.5").drop("_score")
+    return docs.where(score < 0.5)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

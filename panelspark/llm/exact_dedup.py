@@ -100,9 +100,9 @@ def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     holders = index.table().select(
         F.col("digest").alias("_digest"),
         F.coalesce(F.col("keep_id").cast("string"), F.lit("")).alias("_id"))
-    return (docs.withColumns({"_digest": digest(), "_id": key})
+    return (docs.select(F.struct("*").alias("row"), digest().alias("_digest"), key.alias("_id"))
             .join(holders, ["_digest", "_id"], "left_semi")
-            .dropDuplicates(["_digest", "_id"]).select(*docs.columns))
+            .dropDuplicates(["_digest", "_id"]).select("row.*"))
 
 
 def new_index(spark: SparkSession) -> DigestIndex:

@@ -25,6 +25,9 @@ from panelspark.session import materialise
 FEATURES = 10_000
 #: Added to every count, so that no feature has probability 0.
 SMOOTHING = 1.0
+#: Texts that make the target model at most.
+TARGET_ROWS = 50_000
+NO_ID = -(1 << 63)
 
 
 def features(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -41,14 +44,14 @@ def features(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return (both % np.uint64(size)).astype(np.int64), np.concatenate([text, text[:-1][same] if len(text) else text])
 
 
-def count_features(docs: DataFrame, size: int = FEATURES) -> DataFrame:
-    """Counts over all texts: feature, raw, target (texts with ``is_target``)."""
+def count_features(docs: DataFrame, targets: np.ndarray, size: int = FEATURES) -> DataFrame:
+    """Counts over all texts: feature, raw, target (texts whose ids are in ``targets``)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = np.zeros(size, np.int64), np.zeros(size, np.int64)
         for batch in batches:
-            wanted = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
+            wanted = np.isin(batch.column(0).fill_null(NO_ID).to_numpy(), targets)
             done = 0
-            for run in runs(batch.column(0)):
+            for run in runs(batch.column(1)):
                 found, text = features(run, size)
                 raw += np.bincount(found, minlength=size)
                 target += np.bincount(found[wanted[done:done + len(run)][text]], minlength=size)
@@ -56,7 +59,8 @@ def count_features(docs: DataFrame, size: int = FEATURES) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(raw), pa.array(target)],
                                          ["feature", "raw", "target"])
 
-    return (docs.select("text", "is_target").mapInArrow(count, "feature long, raw long, target long")
+    return (docs.select(F.col("doc_id").cast("long"), "text")
+            .mapInArrow(count, "feature long, raw long, target long")
             .groupBy("feature").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")))
 
 
@@ -107,15 +111,17 @@ def largest(rows: DataFrame, by: str, count: int, pieces: int = 1 << 12) -> Data
     return placed.where(F.col("_piece") > border).unionByName(on_border).drop("_piece")
 
 
-def resample(docs: DataFrame, targets: DataFrame, share: float, seed: int = 29) -> DataFrame:
+def resample(docs: DataFrame, targets: DataFrame, share: float, seed: int = 29,
+             target_rows: int = TARGET_ROWS) -> DataFrame:
     """Draw ``share`` of all documents by their likeness to the target texts.
 
-    ``targets`` has the ids of documents whose texts are to be resembled.
+    ``targets`` has the ids of documents whose texts are to be resembled; at
+    most ``target_rows`` of them, chosen by a hash, make the target model.
     Returns doc_id, log_weight and key (log weight plus noise) of those drawn.
     """
-    marked = docs.select("doc_id", "text").join(
-        targets.select("doc_id").distinct().withColumn("is_target", F.lit(True)), "doc_id", "left")
-    ratios = log_ratios(count_features(marked))
+    chosen = (targets.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"))
+              .orderBy(F.xxhash64("doc_id")).limit(target_rows).collect())
+    ratios = log_ratios(count_features(docs, np.array([r[0] for r in chosen], np.int64)))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
     weighed = materialise(
         docs.select("doc_id", log_weight(F.col("text"), ratios).alias("log_weight"))
