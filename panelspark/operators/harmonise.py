@@ -19,7 +19,6 @@ All of it is a single projection, so it fuses into the scan's codegen stage.
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,13 +78,6 @@ def canonical_name(header: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", h.lower()).strip("_")
 
 
-def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
-    """Rename the columns of ``df`` to canonical names (absent ones ignored)."""
-    if mapping is None:
-        mapping = {c: canonical_name(c) for c in df.columns}
-    mapping = {k: v for k, v in mapping.items() if k in df.columns and k != v}
-    return df.withColumnsRenamed(mapping) if mapping else df
-
 
 def align_columns(df: DataFrame, columns: dict[str, T.DataType]) -> DataFrame:
     """Project ``df`` onto ``columns``: present ones cast, absent ones typed null.
@@ -106,10 +98,6 @@ def align_columns(df: DataFrame, columns: dict[str, T.DataType]) -> DataFrame:
     return df.select(*cols)
 
 
-def union_aligned(dfs: list[DataFrame]) -> DataFrame:
-    """Union by column name; columns missing on one side become null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
-
 
 def double_text(c: Column) -> Column:
     """Shortest decimal text of a double (``45.0``, ``21.6038057``).

@@ -24,7 +24,7 @@ from panelspark.operators.split import DEFAULT_CUTOFF, drop_unsplit, temporal_sp
 from panelspark.operators.totals import place_update_totals
 from panelspark.plans.inputs import harmonised_reports
 from panelspark.sources.csv_files import write_csv
-from panelspark.sources.tables import PLACES, STATE_REPORTS, load_table
+from panelspark.sources.tables import DAILY_REPORTS, PLACES, STATE_REPORTS, load_table, table_version
 
 log = logging.getLogger(__name__)
 
@@ -95,9 +95,10 @@ def state_model_frame(spark: SparkSession, data_dir: str,
     return drop_unsplit(temporal_split(rows, cutoff))
 
 
-# Fitted forests are kept per Spark application and data folder, so the
-# prediction, error and settings reports of one run share one search.
-_FITS: dict[tuple[str, str, str], tuple[RF.ForestFit, DataFrame]] = {}
+# Fitted forests are kept per Spark application, data folder and state of its
+# files, so the prediction, error and settings reports of one run share one
+# search, and new data get a new one.
+_FITS: dict[tuple, tuple[RF.ForestFit, DataFrame]] = {}
 
 
 def _frame(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
@@ -111,7 +112,9 @@ def _frame(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
 def fit_model(spark: SparkSession, data_dir: str, model: str = "world",
               parallelism: int | None = None) -> tuple[RF.ForestFit, DataFrame]:
     """The cross-validated forest of ``model`` and its frame."""
-    key = (spark.sparkContext.applicationId, data_dir, model)
+    inputs = (DAILY_REPORTS if model == "world" else STATE_REPORTS, PLACES)
+    key = (spark.sparkContext.applicationId, data_dir, model,
+           *[table_version(spark, data_dir, name) for name in inputs])
     if key not in _FITS:
         frame = _frame(spark, data_dir, model)
         features = RF.feature_columns(frame, LABEL, exclude=("last_update", "split"))
@@ -167,3 +170,23 @@ def forest_baseline_rmse(spark: SparkSession, data_dir: str, model: str = "world
     frame = _frame(spark, data_dir, model)
     return RF.mean_baseline_rmse(frame.where(F.col("split") == "train"),
                                  frame.where(F.col("split") == "test"), LABEL)
+
+
+def model_rows_lost_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why grouped report rows of each country never reach the worldwide model.
+
+    Each row counts once, under the first reason that applies: no update time,
+    no coordinates, no place there, no population; or as usable.
+    """
+    places = (load_table(spark, data_dir, PLACES).where("lat is not null and long_ is not null")
+              .groupBy(F.col("lat").alias("latitude"), F.col("long_").alias("longitude"))
+              .agg(F.count(F.lit(1)).alias("places"), F.count("population").alias("populated")))
+    rows = _grouped_filled(spark, data_dir).join(places, ["latitude", "longitude"], "left")
+    reason = (F.when(F.col("last_update").isNull(), "no_time")
+              .when(F.col("latitude").isNull() | F.col("longitude").isNull(), "no_coordinates")
+              .when(F.col("places").isNull(), "no_place")
+              .when(F.col("populated") == 0, "no_population").otherwise("usable"))
+    reasons = ["no_time", "no_coordinates", "no_place", "no_population", "usable"]
+    return (rows.withColumn("reason", reason).groupBy("country_region")
+            .agg(F.count(F.lit(1)).alias("grouped"),
+                 *[F.count_if(F.col("reason") == r).alias(r) for r in reasons]))

@@ -51,6 +51,7 @@ ANALYSES: tuple[tuple[str, Analysis], ...] = (
     ("forecast_all_countries", series.forecast_all_countries),
     ("forecast_fit_rmse", series.forecast_fit_rmse),
     ("forecast_grid_all_countries", series.forecast_grid_all_countries),
+    ("forecast_settings", series.forecast_settings),
     ("forecast_chart_confirmed", series.forecast_chart_confirmed),
     ("forecast_chart_recovered", series.forecast_chart_recovered),
     ("mobility_correlation_by_country", series.mobility_correlation_by_country),

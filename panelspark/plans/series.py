@@ -21,7 +21,7 @@ from panelspark.operators import forecast as FC
 from panelspark.operators.reshape import country_series, wide_to_long
 from panelspark.operators.trends import append_forecast
 from panelspark.plans.inputs import DEFAULT_COUNTRY
-from panelspark.sources.tables import (FORECAST_HORIZON, MOBILITY, SERIES_CONFIRMED,
+from panelspark.sources.tables import (FORECAST_HORIZON, MOBILITY, PLACES, SERIES_CONFIRMED,
                                        SERIES_RECOVERED, load_table)
 
 KEY = "country_region"
@@ -220,3 +220,36 @@ def forecast_chart_recovered(spark: SparkSession, data_dir: str,
     fc = forecast_country_recovered(spark, data_dir, country)
     return append_forecast(actual.drop(KEY), fc, actual_order="date",
                            actual_value="recovered")
+
+
+def seven_day_incidence_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New cases of each country and day, of the week up to it, and per 100,000 people.
+
+    A value is null when the earlier day it is compared with is missing.
+    """
+    series = country_series_confirmed(spark, data_dir)
+
+    def earlier(days: int) -> DataFrame:
+        return series.select(KEY, F.date_add("date", days).alias("date"),
+                             F.col("confirmed").alias(f"before_{days}"))
+
+    people = (load_table(spark, data_dir, PLACES)
+              .where("province_state is null and admin2 is null").groupBy(KEY)
+              .agg(F.min_by(F.struct("population"), "uid").alias("place"))
+              .select(KEY, "place.population"))
+    week = F.col("confirmed") - F.col("before_7")
+    return (series.join(earlier(1), [KEY, "date"], "left").join(earlier(7), [KEY, "date"], "left")
+            .join(people, KEY, "left")
+            .select(KEY, "date", (F.col("confirmed") - F.col("before_1")).alias("new_cases"),
+                    week.alias("week_cases"), "population",
+                    F.try_divide(F.lit(100000) * week, F.col("population")).alias("incidence")))
+
+
+def forecast_settings(spark: SparkSession, data_dir: str,
+                      country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Settings and cross-validated RMSE that the model search chose for one country."""
+    def chosen(measure: str) -> DataFrame:
+        found = forecast_search(spark, data_dir, measure, country).settings
+        return found.select(F.lit(measure).alias("measure"), "max_iter", "tol", "solver",
+                            "alpha", "lam", "cv_rmse")
+    return chosen("confirmed").unionByName(chosen("recovered"))

@@ -9,7 +9,7 @@ rows and update times themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.timeparse import parse_update_time, update_time_shape
@@ -110,3 +110,30 @@ def parse_update_times(spark: SparkSession, data_dir: str) -> DataFrame:
         update_time_shape(F.col("last_update")).alias("shape"),
         "rows",
     )
+
+
+def audit_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each report file: one row per file with counts of its lines.
+
+    Repeated lines, unreadable update times, times before the file's day,
+    contradicting counts, and counts below an earlier day's for the same place.
+    """
+    raw = load_table(spark, data_dir, DAILY_REPORTS)
+    # Equal lines are judged once and counted as often as they occur.
+    lines = (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("times"))
+             .withColumn("day", F.try_to_date(F.regexp_extract("report_file", r"\d{2}-\d{2}-\d{4}", 0), "MM-dd-yyyy")))
+    days = (lines.where("combined_key is not null and confirmed is not null")
+            .groupBy("combined_key", "day").agg(F.max("confirmed").alias("top")))
+    before = (Window.partitionBy("combined_key").orderBy("day")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    earlier = days.select("combined_key", "day", F.max("top").over(before).alias("earlier"))
+    time = parse_update_time(F.col("last_update"))
+    counted = {
+        "unreadable_time": time.isNull(),
+        "stale": F.to_date(time) < F.col("day"),
+        "contradicting": F.col("active") != F.col("confirmed") - F.col("deaths") - F.col("recovered"),
+        "falling": F.col("confirmed") < F.col("earlier"),
+    }
+    return (lines.join(earlier, ["combined_key", "day"], "left").groupBy("report_file", "day")
+            .agg(F.sum("times").alias("lines"), F.sum(F.col("times") - 1).alias("repeated"),
+                 *[F.sum(F.when(c, F.col("times")).otherwise(0)).alias(n) for n, c in counted.items()]))

@@ -2,7 +2,7 @@ WITH st AS (
   SELECT province_state, country_region,
     CASE WHEN regexp_full_match(last_update, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
       THEN try_strptime(last_update, '%Y-%m-%d %H:%M:%S') END AS last_update,
-    round(lat / 5e-8) * 5e-8 AS latitude, round(long_ / 5e-8) * 5e-8 AS longitude,
+    round(lat * 2e7) / 2e7 AS latitude, round(long_ * 2e7) / 2e7 AS longitude,
     confirmed, deaths,
     coalesce(recovered, confirmed - deaths - coalesce(active, 0)) AS recovered,
     coalesce(active, 0) AS active,

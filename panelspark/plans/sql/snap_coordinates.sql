@@ -1,3 +1,3 @@
 SELECT province_state, uid, last_update,
-  round(lat / 5e-8) * 5e-8 AS latitude, round(long_ / 5e-8) * 5e-8 AS longitude
+  round(lat * 2e7) / 2e7 AS latitude, round(long_ * 2e7) / 2e7 AS longitude
 FROM state_reports

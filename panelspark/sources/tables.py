@@ -19,10 +19,27 @@ MOBILITY = "mobility"
 FORECAST_HORIZON = "forecast_horizon"
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that system takes it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Names, sizes and times of a table's files: another value once its data change."""
+    fs, path = file_system(spark, table_path(data_dir, name))
+    files = fs.listFiles(path, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().getName(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of the folder ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))

@@ -100,9 +100,3 @@ def null_safe_equal(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> C
     for k in keys:
         cond = cond & left[k].eqNullSafe(right[k])
     return cond
-
-
-def replace_rows(prev: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``prev`` with the rows of ``changed`` replacing those of equal keys."""
-    kept = prev.join(changed.select(*keys), null_safe_equal(prev, changed, keys), "left_anti")
-    return kept.unionByName(changed.select(*prev.columns))
