@@ -19,6 +19,7 @@ All of it is a single projection, so it fuses into the scan's codegen stage.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,6 +79,13 @@ def canonical_name(header: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", h.lower()).strip("_")
 
 
+def canonical_header(header: Column) -> Column:
+    """:func:`canonical_name` for header names that are data."""
+    lower = F.lower(F.trim(header))
+    renamed = F.create_map(*[F.lit(text) for old, new in HEADER_RENAMES.items() for text in (old.lower(), new)])
+    other = F.trim(F.regexp_replace(lower, "[^0-9a-z]+", "_"), F.lit("_"))
+    return F.coalesce(F.try_element_at(renamed, lower), other)
+
 
 def align_columns(df: DataFrame, columns: dict[str, T.DataType]) -> DataFrame:
     """Project ``df`` onto ``columns``: present ones cast, absent ones typed null.
@@ -98,7 +106,6 @@ def align_columns(df: DataFrame, columns: dict[str, T.DataType]) -> DataFrame:
     return df.select(*cols)
 
 
-
 def double_text(c: Column) -> Column:
     """Shortest decimal text of a double (``45.0``, ``21.6038057``).
 
@@ -140,15 +147,18 @@ def fill_counts(confirmed: Column, deaths: Column, recovered: Column,
     return {"confirmed": c, "deaths": d, "recovered": r, "active": a}
 
 
-def harmonise_reports(raw: DataFrame) -> DataFrame:
-    """Harmonised report table from raw report rows with canonical names."""
-    df = align_columns(raw, RAW_REPORT_COLUMNS)
+def harmonise_reports(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Harmonised report table from raw report rows with canonical names.
+
+    The columns ``keep`` come first, unchanged.
+    """
+    df = align_columns(raw, {c: raw.schema[c].dataType for c in keep} | RAW_REPORT_COLUMNS)
     filled = fill_counts(F.col("confirmed"), F.col("deaths"),
                          F.col("recovered"), F.col("active"))
     lat_lon = F.concat(double_text(F.col("latitude")), F.lit(","),
                        double_text(F.col("longitude")))
     out = df.select(
-        "report_file", "province_state", "country_region",
+        *keep, "report_file", "province_state", "country_region",
         parse_update_time(F.col("last_update")).alias("last_update"),
         "latitude", "longitude",
         filled["confirmed"].alias("confirmed"),

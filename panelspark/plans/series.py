@@ -21,7 +21,7 @@ from panelspark.operators import forecast as FC
 from panelspark.operators.reshape import country_series, wide_to_long
 from panelspark.operators.trends import append_forecast
 from panelspark.plans.inputs import DEFAULT_COUNTRY
-from panelspark.sources.tables import (FORECAST_HORIZON, MOBILITY, PLACES, SERIES_CONFIRMED,
+from panelspark.sources.tables import (FORECAST_HORIZON, HORIZON_COUNTS, MOBILITY, PLACES, SERIES_CONFIRMED,
                                        SERIES_RECOVERED, load_table)
 
 KEY = "country_region"
@@ -201,6 +201,18 @@ def forecast_grid_all_countries(spark: SparkSession, data_dir: str) -> DataFrame
     return res.predictions.select(KEY, "date_of_year", "prediction")
 
 
+def forecast_grid_all_countries_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each country's searched model is off on the days counted after the series end."""
+    lines = FC.cross_validated_lines(day_of_year_features(spark, data_dir), "date_of_year",
+                                     "confirmed", [KEY], min_rows=3)
+    counted = (load_table(spark, data_dir, HORIZON_COUNTS).groupBy(KEY, "date_of_year")
+               .agg(F.sum("confirmed").alias("actual")).where("actual is not null"))
+    error = F.col("intercept") + F.col("slope") * F.col("date_of_year") - F.col("actual")
+    return (lines.join(counted, KEY, "left")
+            .groupBy(KEY, F.col("alpha").alias("elastic_net"), F.col("lam").alias("regularisation"))
+            .agg(F.count("actual").alias("n"), F.sqrt(F.avg(error * error)).alias("rmse")))
+
+
 def forecast_chart_confirmed(spark: SparkSession, data_dir: str,
                              country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Chart points: actual confirmed series, then the closed-form forecast."""

@@ -17,6 +17,8 @@ SERIES_CONFIRMED = "series_confirmed"
 SERIES_RECOVERED = "series_recovered"
 MOBILITY = "mobility"
 FORECAST_HORIZON = "forecast_horizon"
+HORIZON_COUNTS = "horizon_counts"
+RAW_FILES = "raw_files"
 
 
 def file_system(spark: SparkSession, path: str):
