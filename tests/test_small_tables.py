@@ -87,3 +87,15 @@ def test_malformed_lines_are_dropped_whatever_is_read(spark, tmp_path, columns):
     (tmp_path / "f.csv").write_text("a,b,c\n1,2,3\n4,5\n6,7,8\n1,2,3,4\n")
     table = csv_files.read_report_folder(spark, str(tmp_path), lambda name: name)
     assert (len(table.select(*columns).collect()) if columns else table.count()) == 2
+
+
+def test_forecast_error_on_days_counted_later(spark, tmp_path):
+    """A flat series is predicted as it is; a country without later counts has no error."""
+    days = ", ".join(f"d_2023_01_{d:02d} int" for d in range(1, 10))
+    save(spark, tmp_path, "series_confirmed", [("A", None, None, None, *[300] * 9), ("B", None, None, None, *[5] * 9)],
+         "country_region string, province_state string, lat double, lon double, " + days)
+    save(spark, tmp_path, "horizon_counts", [("A", "p", 250, 100), ("A", "q", 250, 203), ("A", "p", 251, 304), ("A", "p", 252, None)],
+         "country_region string, province_state string, date_of_year int, confirmed long")
+    found = {r["country_region"]: (r["n"], r["rmse"]) for r in
+             series.forecast_grid_all_countries_rmse(spark, str(tmp_path)).collect()}
+    assert found == {"A": (2, pytest.approx(12.5 ** 0.5)), "B": (0, None)}
