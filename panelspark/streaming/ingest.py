@@ -4,50 +4,36 @@ A report line is identified by (report_file, country_region, province_state,
 admin2), nulls equal.  The table holds each identity once, however often its
 file is delivered and however the stream is stopped and restarted.
 
-Layout: ``<table>/ingest_batch=<b>/report_file=<f>/part-*.parquet``.  Micro-
-batch ``b`` writes only the identities that no committed earlier batch holds,
-into its own ``ingest_batch=b`` folder (overwritten whole when a batch is
-replayed after a failure).  Because the identity includes the report file,
-the check against stored rows reads only the ``report_file`` partitions the
-batch touches, so the cost of a batch follows its own size, not the table's.
-A batch folder counts once its ``_SUCCESS`` marker exists.
+Layout: ``<table>/lines/file_key=<k>/part=<p>/`` and ``<table>/ledger/``.  A
+micro-batch writes the lines that the table lacks as a new part, then records
+the part in the ledger; parts that aren't recorded don't count.  As every report
+file has a folder of its own, a batch lists and reads only the folders of the
+report files in it.  What a batch stores depends on the lines that are held, not
+on its number: a replayed batch adds nothing twice, and neither does a stream
+that starts over with a new checkpoint folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from panelspark.operators.harmonise import HARMONISED_COLUMNS
 from panelspark.streaming.reports import report_stream
-from panelspark.streaming.versioned import SUCCESS_MARKER, hadoop_fs, null_safe_equal
+from panelspark.streaming.versioned import null_safe_equal, path_exists
 
 IDENTITY = ("report_file", "country_region", "province_state", "admin2")
-TABLE_COLUMNS = [c for c in HARMONISED_COLUMNS if c != "lat_lon"]
-# Order of the merged table as readers see it: identity first, then values.
-OUTPUT_COLUMNS = ["report_file", "province_state", "country_region", "admin2",
-                  *[c for c in TABLE_COLUMNS if c not in IDENTITY]]
-BATCH_COLUMN = "ingest_batch"
-
-TABLE_SCHEMA = T.StructType([
-    T.StructField("province_state", T.StringType()),
-    T.StructField("country_region", T.StringType()),
-    T.StructField("last_update", T.TimestampType()),
-    T.StructField("latitude", T.DoubleType()),
-    T.StructField("longitude", T.DoubleType()),
-    T.StructField("confirmed", T.LongType()),
-    T.StructField("deaths", T.LongType()),
-    T.StructField("recovered", T.LongType()),
-    T.StructField("active", T.LongType()),
-    T.StructField("incidence_rate", T.DoubleType()),
-    T.StructField("case_fatality_ratio", T.DoubleType()),
-    T.StructField("admin2", T.StringType()),
-    T.StructField("combined_key", T.StringType()),
-    T.StructField(BATCH_COLUMN, T.LongType()),
-    T.StructField("report_file", T.StringType()),
-])
+
+LINE_SCHEMA = (
+    "report_file string, province_state string, country_region string, admin2 string, last_update timestamp, "
+    "latitude double, longitude double, confirmed bigint, deaths bigint, recovered bigint, active bigint, "
+    "incidence_rate double, case_fatality_ratio double, combined_key string")
+OUTPUT_COLUMNS = [column.split()[0] for column in LINE_SCHEMA.split(", ")]
+
+# Source files that one micro-batch takes unless told otherwise.
+FILES_PER_TRIGGER = 64
 
 
 class HarmonisedTable:
@@ -55,61 +41,49 @@ class HarmonisedTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-
-    def committed_batches(self) -> list[int]:
-        fs, root = hadoop_fs(self.spark, self.path)
-        if not fs.exists(root):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        prefix = f"{BATCH_COLUMN}="
-        out = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith(prefix):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), SUCCESS_MARKER)):
-                    out.append(int(name[len(prefix):]))
-        return sorted(out)
-
-    def _read(self, batches: list[int]) -> DataFrame:
-        if not batches:
-            return self.spark.createDataFrame([], TABLE_SCHEMA)
-        df = (self.spark.read.schema(TABLE_SCHEMA)
-              .option("basePath", self.path).parquet(self.path))
-        return df.where(F.col(BATCH_COLUMN).isin(batches))
+        self.lines = f"{path.rstrip('/')}/lines"
+        self.ledger = f"{path.rstrip('/')}/ledger"
+
+    def _recorded(self, folders: list[str]) -> DataFrame:
+        """The lines in ``folders`` whose part the ledger holds."""
+        if not folders or not path_exists(self.spark, self.ledger):
+            return self.spark.createDataFrame([], LINE_SCHEMA)
+        lines = (self.spark.read.schema(f"{LINE_SCHEMA}, file_key string, part string")
+                 .option("basePath", self.lines).parquet(*folders))
+        parts = self.spark.read.schema("part string").parquet(self.ledger)
+        return lines.join(parts, "part", "left_semi").select(*OUTPUT_COLUMNS)
 
     def read(self) -> DataFrame:
         """Every stored line, identity columns first."""
-        return self._read(self.committed_batches()).select(*OUTPUT_COLUMNS)
+        return self._recorded([self.lines])
 
-    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def merge_batch(self, batch: DataFrame) -> None:
         """Store the lines of ``batch`` whose identity is not stored yet."""
-        rows = batch.select(*TABLE_COLUMNS).dropDuplicates(list(IDENTITY)).persist()
-        # The report files of one batch: one name per file, bounded by the
-        # files a trigger takes.  Used to prune the stored partitions read.
-        files = [r[0] for r in rows.select("report_file").distinct().collect()]
-        earlier = [b for b in self.committed_batches() if b < batch_id]
-        stored = self._read(earlier).where(F.col("report_file").isin(files))
-        stored_ids = stored.select(*IDENTITY)
-        new = rows.join(stored_ids, null_safe_equal(rows, stored_ids, IDENTITY), "left_anti")
-        (new.repartition("report_file").write.mode("overwrite")
-         .partitionBy("report_file")
-         .parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}"))
-        rows.unpersist()
+        # A digest, since a file's name may hold characters that a folder's can't.
+        rows = (batch.select(*OUTPUT_COLUMNS).dropDuplicates(list(IDENTITY))
+                .withColumn("file_key", F.md5(F.coalesce("report_file", F.lit("")))))
+        # One key for each report file of the batch, bounded by the files that a trigger takes.
+        keys = [row.file_key for row in rows.select("file_key").distinct().collect()]
+        folders = [f"{self.lines}/file_key={key}" for key in keys]
+        stored = self._recorded([f for f in folders if path_exists(self.spark, f)]).select(*IDENTITY)
+        new = rows.join(stored, null_safe_equal(rows, stored, IDENTITY), "left_anti")
+        part = uuid.uuid4().hex
+        # Few files for each report file, while a very large one is split among tasks.
+        (new.withColumn("part", F.lit(part)).hint("rebalance", "file_key")
+         .write.mode("append").partitionBy("file_key", "part").parquet(self.lines))
+        (self.spark.createDataFrame([(part,)], "part string").coalesce(1)
+         .write.mode("append").parquet(self.ledger))
 
 
 def start_incremental_ingest(spark: SparkSession, source_dir: str, table_dir: str,
-                             checkpoint_dir: str, files_per_trigger: int | None = None,
+                             checkpoint_dir: str, files_per_trigger: int = FILES_PER_TRIGGER,
                              available_now: bool = True,
                              processing_time: str | None = None) -> StreamingQuery:
     """Start merging the report files arriving in ``source_dir`` into ``table_dir``."""
     table = HarmonisedTable(spark, table_dir)
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        table.merge_batch(batch, batch_id)
-
     writer = (report_stream(spark, source_dir, files_per_trigger).writeStream
-              .foreachBatch(fold).option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(lambda batch, _: table.merge_batch(batch))
+              .option("checkpointLocation", checkpoint_dir)
               .queryName("ingest_daily_reports_incremental"))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -33,6 +33,12 @@ def hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists at ``path``."""
+    fs, p = hadoop_fs(spark, path)
+    return fs.exists(p)
+
+
 class VersionedTable:
     """A Parquet table stored as numbered, fully written versions."""
 
