@@ -52,8 +52,14 @@ def wide_to_long(df: DataFrame, ids: Sequence[str] = SERIES_ID_COLUMNS,
         F.col(value_col).cast("bigint").alias(value_col))
 
 
-def country_series(long: DataFrame, value_col: str, key: str = "country_region",
-                   date_col: str = "date") -> DataFrame:
-    """Sum of a long series over all rows of each key and date (nulls ignored)."""
-    return (long.groupBy(key, date_col)
-            .agg(F.sum(value_col).cast("bigint").alias(value_col)))
+def country_series(df: DataFrame, value_col: str, key: str = "country_region",
+                   ids: Sequence[str] = SERIES_ID_COLUMNS) -> DataFrame:
+    """Sum of a wide series over all rows of each key, one row per key and day (nulls ignored).
+
+    The day columns are summed before they become rows, so the reshape expands
+    one row per key instead of one per place.
+    """
+    days = value_columns(df, ids)
+    check_one_type(df, days)
+    totals = df.groupBy(key).agg(*[F.sum(day).alias(day) for day in days])
+    return wide_to_long(totals, (key,), value_col)

@@ -79,10 +79,15 @@ def _run_one(spark: SparkSession, data_dir: str, name: str, fn: Analysis,
 
 def outbreak_report_run(spark: SparkSession, data_dir: str,
                         out_dir: str | None = None,
-                        analyses: tuple[tuple[str, Analysis], ...] = ANALYSES) -> DataFrame:
-    """Run the ingest and every analysis of ``data_dir``; one summary row each."""
+                        analyses: tuple[tuple[str, Analysis], ...] = ANALYSES,
+                        ingest: Analysis = snapshots.ingest_daily_reports) -> DataFrame:
+    """Run the ingest and every analysis of ``data_dir``; one summary row each.
+
+    ``ingest`` gives the harmonised reports.  With ``raw_files.raw_daily_reports``
+    they come from the delivered CSV files instead of the table of report lines.
+    """
     start = time.perf_counter()
-    reports = snapshots.ingest_daily_reports(spark, data_dir)
+    reports = ingest(spark, data_dir)
     path = f"{out_dir.rstrip('/')}/ingest_daily_reports" if out_dir else None
     if path:
         reports.write.mode("overwrite").parquet(path)

@@ -54,12 +54,12 @@ def wide_to_long_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_series_confirmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cumulative confirmed count per country (provinces summed)."""
-    return country_series(wide_to_long_confirmed(spark, data_dir), "confirmed")
+    return country_series(load_table(spark, data_dir, SERIES_CONFIRMED), "confirmed")
 
 
 def country_series_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cumulative recovered count per country (provinces summed)."""
-    return country_series(wide_to_long_recovered(spark, data_dir), "recovered")
+    return country_series(load_table(spark, data_dir, SERIES_RECOVERED), "recovered")
 
 
 def mobility_daily(spark: SparkSession, data_dir: str) -> DataFrame:
