@@ -93,6 +93,32 @@ def test_pseudonyms_keep_formats_link_equal_values_and_can_be_undone(spark):
     assert [r[0]["text"] for r in rows.collect()] == [None, "", new]
 
 
+@pytest.mark.parametrize("value, after", [  # made-up personal data
+    ("+1 (826) 555-4081", " 190.137.223.204"), ("+1 826 555 4081", " 25"), ("+49 30 12345678", " 4111 1111 1111 1111"),
+    ("(826) 555-4081", " 12"), ("826-555-4081", " 300 m"), ("01 23 45 67 89", " 12"),
+    ("4111111111111111", " 12/27"), ("4111 1111 1111 1111", " 25"), ("4111 1111 1111 1111", " 123"), ("3782 822463 10005", " 7"),
+    ("190.137.223.204", " 80"), ("DE89 3704 0044 0532 0130 00", " 25"), ("BE68 5390 0754 7034", " 1234 times"),
+    ("31/12/1999", " 10"), ("1999-12-31", "T10:30:00Z"), ("19991231", "T103000Z")])
+def test_numbers_end_where_the_next_begins(value, after):
+    names, undo = Pseudonyms("secret"), Pseudonyms("secret", back=True)
+    alone, count = names.replace(value)
+    if after[0] == " ":
+        assert count == 1 and alone != value
+    else:
+        alone = names.replace(value + after)[0][:len(value)]
+    for before in ("", "on ", "12 "):
+        new = names.replace(before + value + after)[0]
+        assert new == before + alone + names.replace(after)[0] and alone != value
+        assert undo.replace(new)[0] == before + value + after
+
+
+def test_forms_of_one_value_stay_linked():
+    digits = lambda text: "".join(c for c in Pseudonyms("secret").replace(text)[0] if c.isdigit())
+    # Made-up phone numbers and dates.
+    assert digits("+1 (826) 555-4081") == digits("+18265554081") == "1" + digits("826-555-4081")
+    assert digits("31/12/1999") == digits("31.12.1999") == digits("12/31/1999")[2:4] + digits("12/31/1999")[:2] + digits("12/31/1999")[4:]
+
+
 def test_articles_without_their_surroundings():
     # Made-up pages.
     text = "This is a sentence of the article, long enough to weigh something. " * 4
