@@ -11,8 +11,10 @@ similarity of 0.8 or more; a group is all that chains of links connect.
    another one in many bands still meets it in one block.
 3. Each block is joined exactly with a signature tree, which returns a few
    links that connect what is connected.  Blocks larger than ``BLOCK`` are
-   joined in parts that all hold the block's first document; members of
-   different groups are then brought together in a second pass.
+   joined in parts that all hold the block's first document.  In a second
+   pass, those outside the block's largest group are dealt into parts again;
+   every two of these parts meet, and each meets every part of the largest
+   group.  So no task holds more than two parts, however few are linked.
 4. Links are followed to connected groups by repeated joins.
 
 Null and wordless texts are linked with nothing.  Rows without an id belong
@@ -110,35 +112,36 @@ def among(ids: DataFrame, doc_id: Column) -> Column:
 def join_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) within each (block, part) of ``members``.
 
-    ``members`` has the columns block, part, doc and known, the number of the
-    group that the document is known to be in.
+    ``members`` has the columns block, part, side, doc and known, the number
+    of the group that the document is known to be in.  Where a part has two
+    sides, only documents of different sides are compared.
     """
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, docs, known, found, a, b = None, [], [], [], [], []
+        block, docs, sides, known, found, a, b = None, [], [], [], [], [], []
 
         def finish() -> None:
             if len(docs) > 1:
                 groups = np.unique(np.array(known), return_inverse=True)[1]
-                for i, j in links([np.frombuffer(s, np.uint64) for s in found], groups, percent):
+                for i, j in links([np.frombuffer(s, np.uint64) for s in found], groups, percent, np.array(sides)):
                     a.append(docs[i])
                     b.append(docs[j])
-            docs.clear(), known.clear(), found.clear()
+            docs.clear(), sides.clear(), known.clear(), found.clear()
 
         def packed() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
         for batch in batches:
-            for *at, doc, group, values in zip(*(c.to_pylist() for c in batch.columns)):
+            for *at, side, doc, group, values in zip(*(c.to_pylist() for c in batch.columns)):
                 if at != block:
                     finish()
                     block = at
-                docs.append(doc), known.append(group), found.append(values)
+                docs.append(doc), sides.append(side), known.append(group), found.append(values)
             yield packed()
             a, b = [], []
         finish()
         yield packed()
 
-    return (members.join(sets, "doc").select("block", "part", "doc", "known", "set")
+    return (members.join(sets, "doc").select("block", "part", "side", "doc", "known", "set")
             .repartition("block", "part").sortWithinPartitions("block", "part", "doc")
             .mapInArrow(join, "a long, b long"))
 
@@ -171,6 +174,29 @@ def connected(pairs: DataFrame) -> DataFrame:
         edges = towards_least(towards_least(edges, larger=True), larger=False)
 
 
+def meetings(large: DataFrame) -> DataFrame:
+    """Parts in which documents of different groups of a block meet, two sides at a time.
+
+    ``large`` has the columns block, doc and known.  Sides from 0 on hold the
+    documents outside the block's largest group, those below 0 the largest.
+    """
+    counts = large.groupBy("block", "known").count()
+    sizes = (counts.groupBy("block").agg(F.max(F.struct("count", "known")).alias("top"), F.sum("count").alias("all"),
+                                         F.count("*").alias("n"))
+             .where("n > 1").select("block", F.col("top.known").alias("main"),
+                                    F.ceil(F.col("top.count") / BLOCK).cast("int").alias("main_sides"),
+                                    F.ceil((F.col("all") - F.col("top.count")) / BLOCK).cast("int").alias("sides")))
+    dealt = lambda sides: F.pmod(F.xxhash64("doc"), sides).cast("int")
+    is_main = F.col("known") == F.col("main")
+    last = F.col("sides") - 1
+    return (large.join(sizes, "block")
+            .withColumn("side", F.when(is_main, -1 - dealt(F.col("main_sides"))).otherwise(dealt(F.col("sides"))))
+            .withColumn("other", F.explode(F.when(is_main, F.sequence(F.lit(0), last))
+                                           .otherwise(F.sequence(-F.col("main_sides"), last))))
+            .withColumn("part", F.array(F.least("side", "other"), F.greatest("side", "other")))
+            .select("block", "part", "side", "doc", "known"))
+
+
 def similar_links(docs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     """Groups among ``distinct`` (columns doc, bands), as (doc, first)."""
     bands = distinct.select("doc", F.explode("bands").alias("band"))
@@ -187,18 +213,12 @@ def similar_links(docs: DataFrame, distinct: DataFrame, percent: int) -> DataFra
     own = F.array(F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int"))
     every = F.sequence(F.lit(0), F.col("parts") - 1)
     first = placed.withColumn("part", F.explode(F.when(F.col("doc") == F.col("block"), every).otherwise(own)))
-    found = materialise(join_blocks(first.withColumn("known", F.col("doc")), sets, percent), "block-links")
+    found = materialise(join_blocks(first.withColumns({"side": F.lit(0), "known": F.col("doc")}), sets, percent), "block-links")
     groups = connected(found)
 
-    # Large blocks: all but the largest group of each block meet every part.
     large = (placed.where("parts > 1").join(groups, "doc", "left")
-             .withColumn("known", F.coalesce("first", "doc")).drop("first"))
-    counts = large.groupBy("block", "known").count()
-    largest = (counts.groupBy("block").agg(F.max(F.struct("count", "known")).alias("top"), F.count("*").alias("n"))
-               .where("n > 1").select("block", F.col("top.known").alias("main")))
-    again = (large.join(largest, "block")
-             .withColumn("part", F.explode(F.when(F.col("known") == F.col("main"), own).otherwise(every))))
-    more = materialise(join_blocks(again, sets, percent), "block-links")
+             .select("block", "doc", F.coalesce("first", "doc").alias("known")))
+    more = materialise(join_blocks(meetings(large), sets, percent), "block-links")
     return groups if more.isEmpty() else connected(found.unionByName(more))
 
 

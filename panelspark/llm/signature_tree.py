@@ -57,11 +57,12 @@ class Tree:
         most = np.minimum(most, np.minimum(high[a], high[b]))
         return similar(most, low[a] + low[b], percent)
 
-    def pairs(self, groups: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def pairs(self, groups: np.ndarray, percent: int, sides: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of sets of different groups that the nodes' bounds can't exclude.
 
         They come in small lots, the deepest first.  ``groups`` may change
-        between lots; pairs that it has joined by then are left out.
+        between lots; pairs that it has joined by then are left out, as are
+        pairs on one of the ``sides``.
         """
         ahead = [(len(self.levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
         while ahead:
@@ -69,6 +70,9 @@ class Tree:
             cuts = np.arange(0, len(groups), FAN ** level)
             lowest, highest = np.minimum.reduceat(groups, cuts), np.maximum.reduceat(groups, cuts)
             apart = np.minimum(lowest[a], lowest[b]) < np.maximum(highest[a], highest[b])
+            if sides is not None:
+                lowest, highest = np.minimum.reduceat(sides, cuts), np.maximum.reduceat(sides, cuts)
+                apart &= np.minimum(lowest[a], lowest[b]) < np.maximum(highest[a], highest[b])
             a, b = a[apart], b[apart]
             keep = self.possible(level, a, b, percent)
             a, b = a[keep], b[keep]
@@ -83,10 +87,13 @@ class Tree:
             ahead.extend((level - 1, a[i:i + LOT], b[i:i + LOT]) for i in range(0, len(a), LOT))
 
 
-def links(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def links(sets: list[np.ndarray], groups: np.ndarray, percent: int,
+          sides: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Enough similar pairs to connect all sets that chains of similar pairs connect.
 
     ``groups`` numbers alike the sets that are already known to be connected.
+    If ``sides`` differ, pairs on the same side are known from elsewhere and
+    only the others are searched.
     """
     found, groups = [], groups.copy()
 
@@ -100,10 +107,14 @@ def links(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> list[tupl
             if similar(common(first, sets[i]), len(first) + len(sets[i]), percent):
                 connect(0, i)
     if len(sets) > 2 and (groups != groups[0]).any():
-        order = np.argsort([len(s) for s in sets], kind="stable")
+        if sides is not None and (sides == sides[0]).all():
+            sides = None
+        sizes = [len(s) for s in sets]
+        order = np.argsort(sizes, kind="stable") if sides is None else np.lexsort((sizes, sides))
         sets, groups = [sets[i] for i in order], groups[order]
+        sides = None if sides is None else sides[order]
         offset = len(found)
-        for a, b in Tree(sets).pairs(groups, percent):
+        for a, b in Tree(sets).pairs(groups, percent, sides):
             for i, j in zip(a.tolist(), b.tolist()):
                 if groups[i] != groups[j] and similar(common(sets[i], sets[j]), len(sets[i]) + len(sets[j]), percent):
                     connect(i, j)

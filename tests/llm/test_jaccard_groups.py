@@ -54,6 +54,24 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in near_copy_groups(docs).collect()} == expected
 
 
+def test_blocks_of_unlinked_documents_stay_cut_up(spark, monkeypatch):
+    # Made-up texts: one template with words of each document's own, and a few near copies.
+    template = " ".join(f"t{i}" for i in range(60))
+    texts = {k: template + "".join(f" own{k}-{i}" for i in range(20)) for k in range(150)}
+    texts |= {200 + k: texts[k * 7] + " end" for k in range(20)}
+    largest, join = [], jaccard_groups.join_blocks
+
+    def watched(members, sets, percent):
+        largest.append(members.groupBy("block", "part").count().agg({"count": "max"}).first()[0])
+        return join(members, sets, percent)
+
+    monkeypatch.setattr(jaccard_groups, "BLOCK", 30)
+    monkeypatch.setattr(jaccard_groups, "join_blocks", watched)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert dict(near_copy_groups(docs).select("doc_id", "component_id").collect()) == brute_groups(texts)
+    assert len(largest) == 2 and max(largest) <= 3 * 30  # two parts, and what chance adds
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = spark.createDataFrame([(2, text, 1), (3, text + " end", 2), (3, text + " end", 2), (4, "other", 3), (4, "other", 3),
