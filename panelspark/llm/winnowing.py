@@ -7,8 +7,11 @@ therefore always share a chosen hash; the positions tell where it lies.
 
 A fingerprint is a string of 16 hexadecimal digits for each choice: 8 for the
 hash, 8 for the position in code points.  An empty or null text has the empty
-fingerprint.  In short texts grams and windows are shorter, so that they have
-several choices too; a smaller window only adds choices to those of a larger.
+fingerprint.  Grams are equally long in all texts, since hashes of different
+lengths never agree; only a text shorter than that is a single gram.  Texts of
+less than three grams have choices among runs of two characters besides, so that
+a part of them is found too.  In short texts windows are shorter, so that they
+have several choices; a smaller window only adds choices to those of a larger.
 """
 
 from __future__ import annotations
@@ -22,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GRAM, WINDOW = 30, 121
+GRAM, WINDOW = 12, 139
+SHORT_GRAM = 2
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 LOW = np.uint64(0xFFFFFFFF)
@@ -72,12 +76,15 @@ def choose(hashes: np.ndarray, window: int) -> np.ndarray:
 
 
 def choices(text: str, gram: int = GRAM, window: int = WINDOW) -> np.ndarray:
-    """The fingerprint of one text as numbers."""
+    """The fingerprint of one text as numbers, those of short runs last."""
     if not text:
         return np.zeros(0, np.uint64)
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    hashes = gram_hashes(codes, min(gram, 1 + len(codes) // 5))
-    return choose(hashes, min(window, 1 + len(hashes) // 8))
+    grams = [min(gram, len(codes))]
+    if SHORT_GRAM < len(codes) < 3 * gram:
+        grams.append(SHORT_GRAM)
+    chosen = [choose(h, min(window, 1 + len(h) // 8)) for h in (gram_hashes(codes, g) for g in grams)]
+    return chosen[0] if len(chosen) == 1 else np.concatenate(chosen)
 
 
 def written(fingerprint: np.ndarray) -> str:

@@ -53,6 +53,15 @@ def test_fingerprints_follow_the_definition_and_find_shared_passages():
     assert winnowing.likeness(winnowing.choices(a + passage + b), winnowing.choices(b + passage + a)) > 0
 
 
+def test_short_texts_of_different_lengths_are_compared():
+    rng = random.Random(2)
+    word = lambda n: "".join(rng.choice("abcdefghijklmnop ") for _ in range(n))
+    for size in range(6, 400, 7):
+        text = word(size)
+        for other in (text + word(6), text[:size - size // 2] + word(5), text[:size - size // 2] + word(size)):
+            assert winnowing.likeness(winnowing.choices(text), winnowing.choices(other)) > 0
+
+
 def test_edited_neighbours(spark):
     texts = {5: "abcdef", 4: "xy", 2: "", 1: None}
     docs = spark.createDataFrame([(k, t, "extra") for k, t in texts.items()], "doc_id long, text string, place string")
