@@ -10,7 +10,8 @@ headings beside it always do.
 
 Elements that never hold an article's words (menus, scripts, forms, adverts,
 reader comments, ...) are left out by tag, role, class or id before densities
-are computed.  The text is returned in blocks, one for each paragraph,
+are computed.  A class or id doesn't count where the element holds an article
+or nearly all of the page's text.  The text is returned in blocks, one for each paragraph,
 heading, list item or the like, joined by an empty line.  Null, empty and
 textless pages give the empty text; unclosed and cut-off markup is read as
 browsers do.
@@ -41,6 +42,10 @@ NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs com
                   "disqus footer header masthead menu modal nav navbar navigation newsletter notice outbrain pagination "
                   "pager popup promo promoted recommended related share sharing sidebar signup social sponsor "
                   "sponsored subscribe subscription taboola toolbar widget".split())
+#: Parts of a class that tell what an element has or allows, not what it is.
+STATES = re.compile(r"(?<!\S)(?:has|no|with|without)-\S+|\S+-(?:open|closed|enabled|disabled)(?!\S)")
+#: With one of these words, a header is the article's own.
+OWN = frozenset("article content entry post story".split())
 #: An open element that ends when one of these starts.
 ENDED_BY = {
     "p": frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 "
@@ -58,10 +63,10 @@ SCOPES = frozenset("article body html main table td th ul ol dl".split())
 class Element:
     """A node of the page: its parts are texts and elements in order."""
 
-    __slots__ = ("tag", "parts", "dropped", "chars", "links", "tags", "link_tags", "density", "density_sum")
+    __slots__ = ("tag", "parts", "dropped", "named", "chars", "links", "tags", "link_tags", "density", "density_sum")
 
-    def __init__(self, tag: str, dropped: bool = False):
-        self.tag, self.dropped, self.parts = tag, dropped, []
+    def __init__(self, tag: str, dropped: bool = False, named: frozenset[str] = frozenset()):
+        self.tag, self.dropped, self.named, self.parts = tag, dropped, named, []
 
     def children(self) -> list["Element"]:
         return [p for p in self.parts if isinstance(p, Element) and not p.dropped]
@@ -70,11 +75,17 @@ class Element:
 def is_dropped(tag: str, attributes: dict[str, str | None]) -> bool:
     if tag in DROPPED or "hidden" in attributes or (attributes.get("role") or "").lower() in ROLES:
         return True
+    return (tag not in ("html", "body", "main")
+            and "display:none" in (attributes.get("style") or "").replace(" ", ""))
+
+
+def other_names(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
+    """Words of the class and id that name something other than the article."""
     if tag in ("html", "body", "main") or not attributes:
-        return False
+        return frozenset()
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    parts = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())
-    return not NAMES.isdisjoint(parts) or "display:none" in (attributes.get("style") or "").replace(" ", "")
+    parts = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", STATES.sub("", names)).lower())
+    return NAMES.intersection(parts) - (frozenset() if OWN.isdisjoint(parts) else {"header"})
 
 
 class Page(HTMLParser):
@@ -94,7 +105,7 @@ class Page(HTMLParser):
                 del self.open[depth:]
             elif self.open[depth].tag in SCOPES:
                 break
-        element = Element(tag, is_dropped(tag, dict(attrs)))
+        element = Element(tag, is_dropped(tag, dict(attrs)), other_names(tag, dict(attrs)))
         self.open[-1].parts.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -123,6 +134,27 @@ def in_order(root: Element) -> list[Element]:
     return found
 
 
+def drop_named(elements: list[Element]) -> None:
+    """Drop elements by their names, unless they hold an article or nearly all text."""
+    if not any(e.named for e in elements):
+        return
+    chars, plain, holds = {}, {}, {}
+    for e in reversed(elements):
+        inner = e.children()
+        own = sum(len("".join(p.split())) for p in e.parts if isinstance(p, str))
+        chars[id(e)] = own + sum(chars[id(c)] for c in inner)
+        plain[id(e)] = own + sum(plain[id(c)] for c in inner if not c.named)
+        holds[id(e)] = (e.tag == "article" and e.named.isdisjoint(("comment", "comments"))
+                        or e.tag == "main" or any(holds[id(c)] for c in inner))
+    rest = plain[id(elements[0])] + sum(plain[id(e)] for e in elements if e.named and holds[id(e)])
+    # The largest first, so that a wrapper is kept before what it holds is judged.
+    for e in sorted((e for e in elements if e.named and not holds[id(e)]), key=lambda e: -chars[id(e)]):
+        if chars[id(e)] > 4 * rest:
+            rest += plain[id(e)]
+        else:
+            e.dropped = True
+
+
 def measure(body: Element, elements: list[Element]) -> None:
     """Composite text density of each element, and the sum over its children."""
     for e in reversed(elements):
@@ -170,6 +202,7 @@ def blocks(element: Element) -> list[str]:
 def main_text(html: str | None) -> str:
     """The article of one page, its blocks joined by an empty line."""
     root = Page(html or "").root
+    drop_named(in_order(root))
     elements = in_order(root)
     body = next((e for e in elements if e.tag == "body"), root)
     measure(body, elements)

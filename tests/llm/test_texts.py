@@ -138,6 +138,11 @@ def test_articles_without_their_surroundings():
     expected = f"Head&line\n\n{text.strip()}\n\nShort.\n\none\n\ntwo three"
     assert html_text.main_text(page % f"<article>{body}</article>") == expected
     assert html_text.main_text(page % f"<div class=story>{body}</div>") == expected
+    header = body.replace("<h1>", "<header class=entry-header><h1>").replace("</h1>", "</h1></header>")
+    for wrapped in (f"<div class='content has-sidebar'>{body}</div>", f"<article class='post comments-open'>{header}</article>",
+                    f"<div class=widget-page><article>{body}</article></div>", f"<article class='story social'>{body}</article>"):
+        assert html_text.main_text(page % wrapped) == expected
+    assert html_text.main_text(f"<div class=sidebar-layout><p>{text}</p><div class=share>Share</div></div>") == text.strip()
     assert html_text.main_text(f"<article><p>{text}</p><p>cut of&am") == f"{text.strip()}\n\ncut of&am"
     assert [html_text.main_text(h) for h in (None, "", "<p>", "<nav>x</nav>")] == [""] * 4
     assert html_text.main_text("<div>" * 5000 + "deep") == "deep"
