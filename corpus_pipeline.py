@@ -35,10 +35,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Nine tenths of the tokens, taken from the sources that have more than their share."""
+    """Nine tenths of the tokens, taken from the sources that have more than their share.
+
+    Documents without words cost nothing and stay; so do rows without an id, which can't be selected.
+    """
+    free = F.col("doc_id").isNull() | ~F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
     mixture = mixing.select_mixture(jobs.with_domain(docs), jobs.LEVELS, F.col("words"),
                                     share=MIXTURE_SHARE, max_epochs=1)
-    return docs.join(mixture.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    chosen = docs.where(~free).join(mixture.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return chosen.unionByName(docs.where(free))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

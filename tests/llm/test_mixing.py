@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelspark.llm.mixing import leaf_budgets, select_mixture
 
 
@@ -41,3 +42,10 @@ def test_odd_rows(spark):
                                  "doc_id long, source string, n int")
     assert {r["doc_id"] for r in select_mixture(docs, ["source"], F.col("n"), 1.0).collect()} == {1, 3, None}
     assert select_mixture(docs.where("false"), ["source"], F.col("n"), 1.0).count() == 0
+
+
+def test_documents_without_words_or_id_pass_the_stage(spark):
+    rows = [(1, "a b"), (2, ""), (3, None), (None, "c d"), (None, None)]
+    docs = spark.createDataFrame([(k, t, "en", "web") for k, t in rows], "doc_id long, text string, lang string, source string")
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.mix_sources(spark, docs, "").collect()]
+    assert [r for r in rows if r[0] != 1] == [r for r in rows if r in kept and r[0] != 1] and len(kept) == len(set(kept))
