@@ -11,11 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import (bpe, exact_dedup, html_text, jaccard_groups, mixing, pseudonyms, resampling, toxicity,
+from panelspark.llm import (bpe, byte_bpe, exact_dedup, html_text, jaccard_groups, mixing, pseudonyms, resampling, toxicity,
                             winnowing)
 from panelspark.sources.tables import load_table
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Documents of at least so many words make up the long-form domain.
 LONG_FORM = 1000
 LEVELS = ("domain", "lang", "source")
@@ -23,9 +24,9 @@ LEVELS = ("domain", "lang", "source")
 QUALITY_SHARE = 0.8
 
 
-def tokenizer_path(folder: str | None = None) -> str:
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER) -> str:
     """The tokenizer file in ``folder``, by default that named by TOKENIZER_DIR."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out() -> Column:
@@ -87,6 +88,16 @@ def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
                     F.sha2("decoded", 256).alias("decoded_sha256")))
 
 
+def encode_documents_by_bytes(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digests of each document's byte-level token ids, and of the bytes decoded from them."""
+    path = tokenizer_path(tokenizer_dir, BYTE_RANKS)
+    ids = byte_bpe.token_ids(spark, F.col("text"), path)
+    return (load_table(spark, data_dir, "documents").select("doc_id", ids.alias("ids"))
+            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                    F.sha2(byte_bpe.id_bytes(F.col("ids")), 256).alias("ids_sha256"),
+                    F.sha2(byte_bpe.decoded_bytes(spark, F.col("ids"), path), 256).alias("decoded_sha256")))
+
+
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return (load_table(spark, data_dir, "pages").select("page_id", "url", html_text.article_text(F.col("html")).alias("text"))
