@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import (bpe, byte_bpe, exact_dedup, html_text, jaccard_groups, mixing, pseudonyms, resampling, toxicity,
+from panelspark.llm import (bpe, byte_bpe, exact_dedup, filter_audit, html_text, jaccard_groups, mixing, pseudonyms, resampling, toxicity,
                             winnowing)
 from panelspark.sources.tables import load_table
 
@@ -113,3 +113,8 @@ def resample_by_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard_groups.near_copy_groups(load_table(spark, data_dir, "documents"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source of documents, in every order."""
+    return filter_audit.audit(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels"))

@@ -13,14 +13,14 @@ import pyarrow.compute as pc
 RUN_BYTES = 8 << 20
 
 
-def runs(texts: pa.Array) -> Iterator[pa.Array]:
+def runs(texts: pa.Array, size: int = RUN_BYTES) -> Iterator[pa.Array]:
     """Cut an array of texts into consecutive runs of bounded size; null becomes empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(texts):
         done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + RUN_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
         yield texts.slice(start, stop - start)
         start = stop
 
