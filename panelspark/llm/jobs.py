@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm import (bpe, byte_bpe, exact_dedup, filter_audit, html_text, jaccard_groups, mixing, pseudonyms, resampling, toxicity,
-                            winnowing)
+                            whitening, winnowing)
 from panelspark.sources.tables import load_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -118,3 +118,8 @@ def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five filters remove from each source of documents, in every order."""
     return filter_audit.audit(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitening.whiten(load_table(spark, data_dir, "embeddings"))
