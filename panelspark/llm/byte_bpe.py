@@ -5,10 +5,11 @@ library works on characters, so every byte is written as a printable one, and
 every way to put a piece together from two others becomes a merge of its own.
 Ids then equal those of ``tiktoken`` for the same ranks and split pattern.
 
-The pattern never joins a word with white space after it.  Texts of an Arrow
-batch are cut at these places, the library encodes every distinct cut once,
-and texts are put together from its ids.  Long texts need no more memory than
-their own size and ids.
+The pattern never joins a word with white space or punctuation after it.
+Texts of an Arrow batch are cut at these places, the library encodes every
+distinct piece once, and texts are put together from the pieces' ids.  Pieces
+are remembered from batch to batch.  Long texts need no more memory than their
+own size and ids.
 
 Offsets count characters: a token that holds a part of a character covers the
 whole of it, so tokens that share a character overlap.  Decoding gives bytes,
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 import base64
 import os
+import string
 from functools import lru_cache
 from itertools import chain
 
@@ -40,6 +42,11 @@ from panelspark.llm.words import gather, runs
 #: Where the rank files' texts are split before anything is merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Pieces whose ids each Python process remembers.
+REMEMBERED = 1_000_000
+LATIN = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+MARKS = np.array([chr(b) in string.punctuation for b in range(256)])
+
 
 def read_tokenizer(path: str, pattern: str = PATTERN) -> Tokenizer:
     """The library's tokenizer for a file with a base64 piece and its rank in each line."""
@@ -68,7 +75,7 @@ def piece_bytes(tokenizer: Tokenizer) -> pa.Array:
 def cuts(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Stretches that are encoded alone: the first of each text (with one more entry at the end), and all of them.
 
-    A stretch begins at ASCII white space that follows anything else.
+    A stretch begins at ASCII white space that follows anything else, and at ASCII punctuation after a Latin letter.
     """
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
@@ -81,6 +88,9 @@ def cuts(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         (first >= 0xE1) & (first <= 0xE3) & ((middle == 0x9A) | (middle == 0x80) | (middle == 0x81)))))
     begin = np.zeros(len(raw) + 1, bool)
     begin[at[~spaced]] = begin[starts] = True
+    letter = LATIN[raw[:-1]]
+    letter[1:] |= (raw[:-2] == 0xC3) & (raw[1:-1] != 0x97) & (raw[1:-1] != 0xB7)  # all but the signs for times and divided
+    begin[1:-1] |= letter & MARKS[raw[1:]]
     begin[-1] = False
     begins = np.flatnonzero(begin)
     pieces = pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(np.r_[begins, len(raw)].astype(np.int64)),
@@ -88,17 +98,38 @@ def cuts(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.searchsorted(begins, starts), pieces
 
 
-def encode(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of many texts in one array, and the number of ids of each text."""
-    bounds, pieces = cuts(texts)
-    coded = pieces.dictionary_encode()
-    codes = coded.indices.to_numpy(zero_copy_only=False)
-    found = tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    flat = np.fromiter(chain.from_iterable(e.ids for e in found), np.int32, sizes.sum())
-    lengths = sizes[codes]
-    counts = np.diff(np.r_[0, np.cumsum(lengths)][bounds])
-    return flat[gather((np.cumsum(sizes) - sizes)[codes], lengths)], counts
+class Encoder:
+    """Encodes arrays of texts with one tokenizer, and remembers the pieces it has met."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.ids, self.sizes = pa.array([], pa.large_string()), np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def learn(self, pieces: pa.Array) -> None:
+        found = self.tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.int32, sizes.sum())
+        self.known, self.ids, self.sizes = pa.concat_arrays([self.known, pieces]), np.r_[self.ids, ids], np.r_[self.sizes, sizes]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of many texts in one array, and the number of ids of each text."""
+        bounds, pieces = cuts(texts)
+        coded = pieces.dictionary_encode()
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        place = pc.index_in(coded.dictionary, self.known)
+        new = place.is_null()
+        known = len(self.known)
+        self.learn(coded.dictionary.filter(new))
+        place, new = pc.fill_null(place, 0).to_numpy(zero_copy_only=False).astype(np.int64), new.to_numpy(zero_copy_only=False)
+        place[new] = known + np.arange(new.sum())
+        at = place[coded.indices.to_numpy(zero_copy_only=False)]
+        lengths = self.sizes[at]
+        counts = np.diff(np.r_[0, np.cumsum(lengths)][bounds])
+        return self.ids[gather((np.cumsum(self.sizes) - self.sizes)[at], lengths)], counts
 
 
 def spans(texts: pa.Array, ids: np.ndarray, piece_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,11 +145,11 @@ def spans(texts: pa.Array, ids: np.ndarray, piece_sizes: np.ndarray) -> tuple[np
 
 
 @lru_cache(maxsize=2)
-def _loaded(spec: str) -> tuple[Tokenizer, pa.Array]:
-    """The tokenizer and its pieces, once in each Python process; Spark's tasks are the only parallelism."""
+def _loaded(spec: str) -> tuple[Encoder, pa.Array]:
+    """The encoder and its vocabulary's pieces, once in each Python process; Spark's tasks are the only parallelism."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(spec)
-    return tokenizer, piece_bytes(tokenizer)
+    return Encoder(tokenizer), piece_bytes(tokenizer)
 
 
 def _lists(values: pa.Array, counts: np.ndarray) -> pa.Array:
@@ -131,8 +162,8 @@ def token_ids(spark: SparkSession, text: Column, path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        tokenizer, _ = _loaded(shared.value)
-        out = [_lists(pa.array(ids), counts) for ids, counts in (encode(run, tokenizer) for run in runs(texts))]
+        encoder, _ = _loaded(shared.value)
+        out = [_lists(pa.array(ids), counts) for ids, counts in (encoder.encode(run) for run in runs(texts))]
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
 
     return encoded(text)
@@ -145,11 +176,11 @@ def tokens(spark: SparkSession, text: Column, path: str) -> Column:
 
     @F.arrow_udf("array<struct<id: int, begin: int, end: int>>")
     def encoded(texts: pa.Array) -> pa.Array:
-        tokenizer, pieces = _loaded(shared.value)
+        encoder, pieces = _loaded(shared.value)
         sizes = pc.fill_null(pc.binary_length(pieces), 0).to_numpy(zero_copy_only=False)
         out = []
         for run in runs(texts):
-            ids, counts = encode(run, tokenizer)
+            ids, counts = encoder.encode(run)
             begin, end, before = spans(run, ids, sizes)
             before = np.repeat(before, counts)
             columns = [pa.array(c.astype(np.int32)) for c in (ids, begin - before, end - before)]

@@ -13,7 +13,7 @@ every step of it, what the filter removes there, what it would have removed
 had others not come first, and what good and toxic documents go with it.
 
 Words are counted in a sparse document-term matrix.  Documents are dealt into
-shards, each in compressed-row form with its own list of words.  All lists
+shards, each in compressed-row form with its own list of words.  The lists
 together make up the dictionary that numbers every word of the corpus, and the
 shards' columns are renamed to these numbers.  The sum of a row is the number
 of words, its nonzero entries are the distinct ones.  Flags for the other
@@ -33,10 +33,13 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from panelspark.llm.shingles import mixed
 from panelspark.llm.words import runs, words
 from panelspark.session import materialise
 
@@ -44,21 +47,56 @@ FILTERS = "ABCDE"
 LEAST_WORDS = 50
 LEAST_DISTINCT_PERCENT = 65
 MOST_CAPITALS_PERCENT = 5
-SYMBOLS = "[#$%&*|]"
+SYMBOLS = b"#$%&*|"
 #: Text of one shard: the longer, the fewer times a word is listed.
-SHARD_BYTES = 32 << 20
-SHARDS = ("shard: long, documents: array<{row}>, row_ends: array<int>, columns: array<int>, counts: array<int>, "
-          "words: array<string>")
+SHARD_BYTES = 16 << 20
+SHARD = ("shard: long, documents: array<{row}>, row_ends: array<int>, columns: array<int>, counts: array<int>, "
+         "words: array<array<string>>")
+MATRIX = "documents: array<{row}>, row_ends: array<int>, columns: array<long>, counts: array<int>"
+#: What is counted of each text besides its words.
+CHARACTERS = {"n_chars": "long", "n_capitals": "long", "n_symbols": "long"}
 
 
-def matrix_shards(docs: DataFrame) -> DataFrame:
-    """The document-term matrix in shards whose columns are places in the shard's list of words.
+def fields(row: StructType) -> str:
+    return ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in row.fields)
 
-    All columns of ``docs`` but ``text`` are kept for each row, in ``documents``.
+
+def listed(*columns: pa.Array) -> list[pa.Array]:
+    """Each array as the only value of a column of lists."""
+    return [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
+
+
+def characters(texts: pa.Array) -> list[np.ndarray]:
+    """Code points, capital letters A to Z and symbols in each text."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    kinds = np.zeros((3, 256), np.int64)
+    kinds[0, :0x80] = kinds[0, 0xC0:] = 1
+    kinds[1, ord("A"):ord("Z") + 1] = 1
+    kinds[2, list(SYMBOLS)] = 1
+    return [np.diff(np.r_[0, np.cumsum(kind[raw])][offsets - offsets[0]]) for kind in kinds]
+
+
+def word_buckets(distinct: pa.Array, buckets: int) -> np.ndarray:
+    """A bucket for each word, none empty, by a hash of its bytes and their places."""
+    sizes = pc.binary_length(distinct).to_numpy(zero_copy_only=False).astype(np.int64)
+    if not len(sizes):
+        return sizes
+    raw = np.frombuffer(distinct.buffers()[2], np.uint8)[:sizes.sum()].astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    place = np.arange(len(raw)) - np.repeat(starts, sizes)
+    hashes = mixed(np.arange(64 * 256, dtype=np.uint64))[(place & 63) * 256 + raw]
+    return (mixed(np.add.reduceat(hashes, starts)) % np.uint64(buckets)).astype(np.int64)
+
+
+def matrix_shards(docs: DataFrame, buckets: int) -> DataFrame:
+    """The document-term matrix in shards whose columns are places in the shard's words, which are dealt into buckets.
+
+    All columns of ``docs`` but ``text`` are kept for each row in ``documents``, with counts of its text's characters.
     """
     kept = docs.drop("text")
-    names = kept.columns
-    row = f"struct<{', '.join(f'{f.name}: {f.dataType.simpleString()}' for f in kept.schema.fields)}>"
+    names = [*kept.columns, *CHARACTERS]
+    row = f"struct<{fields(kept.schema)}, {', '.join(f'{k}: {v}' for k, v in CHARACTERS.items())}>"
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << 32
@@ -66,35 +104,45 @@ def matrix_shards(docs: DataFrame) -> DataFrame:
             start = 0
             for run in runs(batch["text"], SHARD_BYTES):
                 bounds, codes, distinct = words(run)
+                bucket = word_buckets(distinct, buckets)
+                order = np.argsort(bucket, kind="stable")
+                place = np.empty_like(order)
+                place[order] = np.arange(len(order))
                 width = max(1, len(distinct))
-                entries, counts = np.unique(np.repeat(np.arange(len(run)), np.diff(bounds)) * width + codes, return_counts=True)
+                entries, counts = np.unique(np.repeat(np.arange(len(run)), np.diff(bounds)) * width + place[codes], return_counts=True)
                 ends = np.searchsorted(entries, np.arange(1, len(run) + 1) * width)
-                documents = pa.StructArray.from_arrays(
-                    [batch[name].slice(start, len(run)) for name in names], names)
-                lists = [documents, pa.array(ends, pa.int32()), pa.array(entries % width, pa.int32()),
-                         pa.array(counts, pa.int32()), distinct.cast(pa.string())]
+                dealt = pa.ListArray.from_arrays(pa.array(np.searchsorted(bucket[order], np.arange(buckets + 1)), pa.int32()),
+                                                 distinct.take(pa.array(order)).cast(pa.string()))
+                columns = [*(c.slice(start, len(run)) for c in batch.columns[:-1]), *map(pa.array, characters(run))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard], pa.int64()), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)],
+                    [pa.array([shard], pa.int64()), *listed(
+                        pa.StructArray.from_arrays(columns, names), pa.array(ends, pa.int32()),
+                        pa.array(entries % width, pa.int32()), pa.array(counts, pa.int32()), dealt)],
                     ["shard", "documents", "row_ends", "columns", "counts", "words"])
                 shard += 1
                 start += len(run)
 
-    return docs.select(*names, "text").mapInArrow(compress, SHARDS.format(row=row))
+    return docs.select(*kept.columns, "text").mapInArrow(compress, SHARD.format(row=row))
 
 
-def word_numbers(shards: DataFrame) -> DataFrame:
-    """For each shard the corpus-wide numbers of its words, in the order of its list (columns shard, numbers).
+def word_numbers(shards: DataFrame, buckets: int) -> DataFrame:
+    """For each shard the corpus-wide numbers of its words, in their order there (columns shard, numbers).
 
-    Words are ranked within buckets by hash and the ranks interleaved, so
-    numbers are unique, hardly any is left out, and no task sees all words.
+    Every bucket of words has a dictionary of its own, and the numbers of all
+    are interleaved: they are unique, few are left out, and no task sees all words.
     """
-    buckets = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    listed = (shards.select("shard", F.posexplode("words").alias("place", "word"))
-              .withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets))))
-    rank = F.expr("dense_rank() OVER (PARTITION BY bucket ORDER BY word)").cast("long") - 1
-    return (listed.select("shard", "place", (rank * buckets + F.col("bucket")).alias("number"))
-            .groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("place", "number"))).alias("n"))
-            .select("shard", F.col("n.number").alias("numbers")))
+    def number(lists: pa.Table) -> pa.Table:
+        lists = lists.sort_by("shard")  # so that a task that runs again gives the same numbers
+        found = lists["words"].combine_chunks()
+        codes = found.flatten().dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        ends = np.r_[0, np.cumsum(pc.list_value_length(found).to_numpy(zero_copy_only=False))]
+        numbers = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(codes * buckets + lists["bucket"][0].as_py()))
+        return pa.table({"shard": lists["shard"], "bucket": lists["bucket"], "numbers": numbers})
+
+    return (shards.select("shard", F.posexplode("words").alias("bucket", "words"))
+            .groupBy("bucket").applyInArrow(number, "shard: long, bucket: int, numbers: array<long>")
+            .groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("bucket", "numbers"))).alias("n"))
+            .select("shard", F.flatten("n.numbers").alias("numbers")))
 
 
 def document_term_matrix(docs: DataFrame) -> DataFrame:
@@ -104,45 +152,47 @@ def document_term_matrix(docs: DataFrame) -> DataFrame:
     columns and counts.  Row i has the entries from row_ends[i-1] to
     row_ends[i]; each is a word's number and how often the document holds it.
     """
-    shards = materialise(matrix_shards(docs), "matrix-shards")
-    return (shards.drop("words").join(word_numbers(shards), "shard", "left")
-            .select("documents", "row_ends", F.transform("columns", lambda c: F.get("numbers", c)).alias("columns"), "counts"))
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for documents, ends, columns, counts, numbers in zip(*batch.columns):
+                yield pa.RecordBatch.from_arrays(listed(documents.values, ends.values, numbers.values.take(columns.values), counts.values),
+                                                 ["documents", "row_ends", "columns", "counts"])
+
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = materialise(matrix_shards(docs, buckets), "matrix-shards")
+    row = shards.schema["documents"].dataType.elementType.simpleString()
+    return (shards.join(word_numbers(shards, buckets), "shard")
+            .select("documents", "row_ends", "columns", "counts", "numbers").mapInArrow(rename, MATRIX.format(row=row)))
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
     """One row per document: its columns, the sum of its matrix row and the number of nonzero entries."""
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for documents, ends, columns, counts in zip(*batch.columns):
-                documents, ends = documents.values, ends.values.to_numpy(zero_copy_only=False)
+            for documents, ends, counts in zip(*batch.columns):
+                ends = np.r_[0, ends.values.to_numpy(zero_copy_only=False)].astype(np.int64)
                 upto = np.r_[0, np.cumsum(counts.values.to_numpy(zero_copy_only=False), dtype=np.int64)]
-                # Entries without a column would be words that the dictionary lacks.
-                filled = np.r_[0, np.cumsum(columns.values.is_valid().to_numpy(zero_copy_only=False), dtype=np.int64)]
-                begins = np.r_[0, ends[:-1]]
                 yield pa.RecordBatch.from_arrays(
-                    [*documents.flatten(), pa.array(upto[ends] - upto[begins]), pa.array(filled[ends] - filled[begins])],
-                    [*(f.name for f in documents.type), "n_words", "n_distinct"])
+                    [*documents.values.flatten(), pa.array(np.diff(upto[ends])), pa.array(np.diff(ends))],
+                    [*(f.name for f in documents.values.type), "n_words", "n_distinct"])
 
     row = matrix.schema["documents"].dataType.elementType
-    names = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in row.fields)
-    return matrix.mapInArrow(total, f"{names}, n_words: long, n_distinct: long")
+    return (matrix.select("documents", "row_ends", "counts")
+            .mapInArrow(total, f"{fields(row)}, n_words: long, n_distinct: long"))
 
 
 def failed_filters(docs: DataFrame, part: str = "source") -> DataFrame:
     """One row per document: doc_id, part and ``fails``, the letters of the filters that it fails."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    length = F.length(text)
-    capitals = length - F.length(F.regexp_replace(text, "[A-Z]", ""))
-    flagged = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col(part), F.lit("")).alias("part"),
-        F.unhex(F.sha2(text, 256)).alias("digest"), (100 * capitals > MOST_CAPITALS_PERCENT * length).alias("c"),
-        text.rlike(SYMBOLS).alias("d"), text.alias("text"))
+    flagged = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col(part), F.lit("")).alias("part"),
+                          F.unhex(F.sha2(text, 256)).alias("digest"), text.alias("text"))
     rows = materialise(row_totals(document_term_matrix(flagged)), "filter-flags")
     # The id spreads the copies of a frequent text over tasks.
     first = rows.groupBy("digest").agg(F.min("doc_id").alias("first")).withColumnRenamed("digest", "known")
     fails = {"A": F.col("n_words") < LEAST_WORDS,
              "B": 100 * F.col("n_distinct") < LEAST_DISTINCT_PERCENT * F.col("n_words"),
-             "C": F.col("c"), "D": F.col("d"), "E": F.col("known").isNull()}
+             "C": 100 * F.col("n_capitals") > MOST_CAPITALS_PERCENT * F.col("n_chars"), "D": F.col("n_symbols") > 0,
+             "E": F.col("known").isNull()}
     return (rows.join(first, (F.col("digest") == F.col("known")) & F.col("doc_id").eqNullSafe(F.col("first")), "left")
             .select("doc_id", "part", F.concat(*(F.when(test, letter).otherwise("") for letter, test in fails.items())).alias("fails")))
 
