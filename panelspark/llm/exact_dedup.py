@@ -21,6 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.session import materialise, scratch_path
+from panelspark.sources.tables import file_system
+
+#: Name of the empty file that tells an index's number of buckets; readers of the table pass over it.
+BUCKETS = "_buckets-"
 
 
 def digest(text: str = "text"):
@@ -31,19 +35,36 @@ def digest(text: str = "text"):
 class DigestIndex:
     """The digests of all texts seen so far, kept below ``location``.
 
-    An index that exists there is opened again; ``buckets`` must then be the
-    number it was created with.
+    The number of buckets is chosen when the index is created, by default the
+    session's number of shuffle partitions, and kept beside the data.  An index
+    that exists is opened with its own number, whatever the session's settings.
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
         self.spark = spark
         self.name = "text_digests_" + hashlib.md5(location.encode()).hexdigest()[:16]
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = self._kept_buckets(location, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} (digest BINARY, keep_id BIGINT) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
             "LOCATION '{}'".format(location.replace("'", "\\'")))
 
+    def _kept_buckets(self, location: str, wanted: int) -> int:
+        """The number of buckets of the index at ``location``; a new index gets the wanted one."""
+        fs, folder = file_system(self.spark, location)
+        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        kept = [name.removeprefix(BUCKETS) for name in names if name.startswith(BUCKETS)]
+        if kept:
+            return int(kept[0])
+        if names:
+            raise ValueError(f"{location} holds files but no digest index")
+        fs.create(file_system(self.spark, f"{location}/{BUCKETS}{wanted}")[1]).close()
+        return wanted
+
+    def close(self) -> None:
+        """Take the index out of the session's catalog; its files stay and can be opened again."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
     def table(self) -> DataFrame:
         """Columns digest and keep_id, one row for each text."""
         return self.spark.table(self.name)

@@ -7,6 +7,7 @@ documents, labels and pages.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,10 +41,15 @@ def with_domain(docs: DataFrame) -> DataFrame:
             .withColumn("domain", F.when(F.col("words") >= LONG_FORM, "long-form").otherwise("short-form")))
 
 
-def find_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who holds each document's text, by an index of digests."""
-    docs = load_table(spark, data_dir, "documents")
-    return exact_dedup.duplicate_groups(docs, exact_dedup.new_index(spark))
+def find_copies(spark: SparkSession, data_dir: str, index_location: str | None = None) -> DataFrame:
+    """Who holds each document's text, by an index of digests.
+
+    With ``index_location`` the index lives on there: texts of earlier runs keep their holders.
+    """
+    index = exact_dedup.DigestIndex(spark, index_location) if index_location else exact_dedup.new_index(spark)
+    found = exact_dedup.duplicate_groups(load_table(spark, data_dir, "documents"), index)
+    index.close()
+    return found
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +76,14 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
-def pseudonymise_documents(spark: SparkSession, data_dir: str, key: str = "change-me") -> DataFrame:
-    """All documents with pseudonyms for personal data; set a secret ``key`` of your own."""
+def pseudonymise_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with pseudonyms for personal data.
+
+    With the same secret ``key`` equal values get equal pseudonyms in every
+    run, and its holder can undo them.  Without one, a random key serves this
+    run alone.
+    """
+    key = key or secrets.token_hex(32)
     new = pseudonyms.pseudonymise(F.col("text"), key)
     return (load_table(spark, data_dir, "documents").select("doc_id", new.alias("new"))
             .select("doc_id", "new.text", "new.replaced"))

@@ -121,14 +121,19 @@ def dictionaries(texts: pa.Array, toxic: np.ndarray) -> tuple[bytes, bytes]:
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Weights of a ridge-penalised logistic regression, the constant first, by Newton's method."""
+    """Weights of a ridge-penalised logistic regression, the constant first, by Newton's method.
+
+    Both classes count the same however many rows they have, so a score of 0.5
+    stands halfway between them.
+    """
     x = np.column_stack([np.ones(len(x)), x])
+    share = len(y) / (2 * np.bincount(y, minlength=2)[y])
     ridge = penalty * np.eye(x.shape[1])
     ridge[0, 0] = 1e-6
     weights = np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        weights -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (p - y) + ridge @ weights)
+        weights -= np.linalg.solve((x * (share * p * (1 - p))[:, None]).T @ x + ridge, x.T @ (share * (p - y)) + ridge @ weights)
     return weights
 
 

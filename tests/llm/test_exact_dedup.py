@@ -2,7 +2,9 @@
 
 import hashlib
 
-from panelspark.llm.exact_dedup import drop_copies, duplicate_groups, new_index
+import pytest
+
+from panelspark.llm.exact_dedup import DigestIndex, drop_copies, duplicate_groups, new_index
 
 SCHEMA = "doc_id long, text string, digest string, keep_id string"
 # Made-up texts: copies, null and empty, and a row that repeats whole.
@@ -35,5 +37,27 @@ def test_later_batches_lose_to_the_index_and_repeats_change_nothing(spark):
     assert index.table().count() == 3
 
 
+def test_an_index_is_reopened_with_its_own_buckets(spark, scratch_root):
+    location = f"{scratch_root}/lasting-index"
+    texts = spark.range(200).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions, fresh in (("8", 200), ("3", 0), ("16", 0)):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            index = DigestIndex(spark, location)
+            assert index.buckets == 8
+            assert drop_copies(texts.selectExpr("doc_id + 1000 AS doc_id", "text") if not fresh else texts, index).count() == fresh
+            assert index.table().count() == 200
+            index.close()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_other_folders_are_no_index(spark, scratch_root):
+    spark.range(3).write.parquet(f"{scratch_root}/some-table")
+    with pytest.raises(ValueError, match="no digest index"):
+        DigestIndex(spark, f"{scratch_root}/some-table")
+
+
 def test_empty_table(spark):
     assert duplicate_groups(spark.createDataFrame([], SCHEMA), new_index(spark)).count() == 0
