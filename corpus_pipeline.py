@@ -3,6 +3,10 @@
 Each stage is a function of the session, the documents that the stage before
 it kept, and the data folder.  ``run`` applies them in order and writes every
 stage's result below the shared folder.
+
+Null, empty and wordless texts aren't toxic; of those that are equal one stays.
+Rows without an id stay unless their text repeats.  Rows that repeat an id are
+one document from the near-copy stage on.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ MIXTURE_SHARE = 0.9
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier doesn't find toxic."""
+    """Documents that the classifier doesn't find toxic: a score below the middle of both classes."""
     score = toxicity.toxicity(F.col("text"), jobs.toxicity_model(spark, sf_dir))
     return docs.where(score < 0.5)
 
