@@ -43,7 +43,9 @@ from panelspark.llm.words import gather, runs
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces whose ids each Python process remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+#: Texts and ids are worked on in runs of so many bytes and ids, which bounds a task's memory.
+RUN_BYTES, RUN_IDS = 2 << 20, 1 << 20
 LATIN = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 MARKS = np.array([chr(b) in string.punctuation for b in range(256)])
 
@@ -163,7 +165,8 @@ def token_ids(spark: SparkSession, text: Column, path: str) -> Column:
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         encoder, _ = _loaded(shared.value)
-        out = [_lists(pa.array(ids), counts) for ids, counts in (encoder.encode(run) for run in runs(texts))]
+        out = [_lists(pa.array(ids), counts) for ids, counts in (encoder.encode(run) for run in runs(texts, RUN_BYTES))]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
 
     return encoded(text)
@@ -179,7 +182,7 @@ def tokens(spark: SparkSession, text: Column, path: str) -> Column:
         encoder, pieces = _loaded(shared.value)
         sizes = pc.fill_null(pc.binary_length(pieces), 0).to_numpy(zero_copy_only=False)
         out = []
-        for run in runs(texts):
+        for run in runs(texts, RUN_BYTES):
             ids, counts = encoder.encode(run)
             begin, end, before = spans(run, ids, sizes)
             before = np.repeat(before, counts)
@@ -197,15 +200,20 @@ def decoded_bytes(spark: SparkSession, ids: Column, path: str) -> Column:
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
         _, pieces = _loaded(shared.value)
-        flat = pieces.take(lists.flatten())
-        if flat.null_count:
-            raise ValueError("an id stands for no piece of the vocabulary")
-        ends = np.r_[0, np.cumsum(pc.binary_length(flat).to_numpy(zero_copy_only=False))]
-        counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-        # Pieces lie one after the other, so each text's bytes are one stretch of them.
-        bounds = ends[np.r_[0, np.cumsum(counts)]].astype(np.int64)
-        data = flat.buffers()[2] or pa.py_buffer(b"")
-        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(bounds), data]).cast(pa.binary())
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        out, start = [pa.array([], pa.binary())], 0
+        while start < len(lists):
+            done = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, done + RUN_IDS, side="right")))
+            flat = pieces.take(lists.slice(start, stop - start).flatten())
+            if flat.null_count:
+                raise ValueError("an id stands for no piece of the vocabulary")
+            # Pieces lie one after the other, so each text's bytes are one stretch of them.
+            bounds = np.frombuffer(flat.buffers()[1], np.int64)[np.r_[0, ends[start:stop] - done]]
+            out.append(pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), stop - start, [None, pa.py_buffer(bounds), flat.buffers()[2] or pa.py_buffer(b"")]).cast(pa.binary()))
+            start = stop
+        return pa.concat_arrays(out)
 
     return decoded(ids)
 
@@ -219,7 +227,7 @@ def id_bytes(ids: Column) -> Column:
     """An array of ids as token files hold them: little-endian unsigned 32-bit integers."""
     @F.arrow_udf("binary")
     def packed(lists: pa.Array) -> pa.Array:
-        raw = lists.flatten().cast(pa.uint32()).to_numpy(zero_copy_only=False).astype("<u4").tobytes()
+        raw = np.ascontiguousarray(lists.flatten().to_numpy(zero_copy_only=False), "<i4")
         ends = np.cumsum(np.r_[0, pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)]) * 4
         return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends.astype(np.int64)),
                                                                                pa.py_buffer(raw)]).cast(pa.binary())

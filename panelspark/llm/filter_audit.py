@@ -47,6 +47,7 @@ FILTERS = "ABCDE"
 LEAST_WORDS = 50
 LEAST_DISTINCT_PERCENT = 65
 MOST_CAPITALS_PERCENT = 5
+CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SYMBOLS = b"#$%&*|"
 #: Text of one shard: the longer, the fewer times a word is listed.
 SHARD_BYTES = 16 << 20
@@ -66,27 +67,27 @@ def listed(*columns: pa.Array) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
 
 
-def characters(texts: pa.Array) -> list[np.ndarray]:
+def characters(texts: pa.Array) -> list[pa.Array]:
     """Code points, capital letters A to Z and symbols in each text."""
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    kinds = np.zeros((3, 256), np.int64)
-    kinds[0, :0x80] = kinds[0, 0xC0:] = 1
-    kinds[1, ord("A"):ord("Z") + 1] = 1
-    kinds[2, list(SYMBOLS)] = 1
-    return [np.diff(np.r_[0, np.cumsum(kind[raw])][offsets - offsets[0]]) for kind in kinds]
+    found = [pc.utf8_length(texts).cast(pa.int64())]
+    for kind in (CAPITALS, SYMBOLS):
+        at = np.flatnonzero(np.isin(np.arange(256), list(kind))[raw])
+        found.append(pa.array(np.diff(np.searchsorted(at, offsets - offsets[0])).astype(np.int64)))
+    return found
 
 
 def word_buckets(distinct: pa.Array, buckets: int) -> np.ndarray:
-    """A bucket for each word, none empty, by a hash of its bytes and their places."""
+    """A bucket for each word, none empty, by a hash of its length, its first eight and its last eight bytes."""
     sizes = pc.binary_length(distinct).to_numpy(zero_copy_only=False).astype(np.int64)
-    if not len(sizes):
-        return sizes
-    raw = np.frombuffer(distinct.buffers()[2], np.uint8)[:sizes.sum()].astype(np.int64)
-    starts = np.cumsum(sizes) - sizes
-    place = np.arange(len(raw)) - np.repeat(starts, sizes)
-    hashes = mixed(np.arange(64 * 256, dtype=np.uint64))[(place & 63) * 256 + raw]
-    return (mixed(np.add.reduceat(hashes, starts)) % np.uint64(buckets)).astype(np.int64)
+    raw = np.frombuffer(distinct.buffers()[2] or b"", np.uint8)
+    starts, hashes = np.cumsum(sizes) - sizes, sizes.astype(np.uint64)
+    for i in range(8):
+        inside = np.minimum(i, sizes - 1)
+        for at in (starts + inside, starts + sizes - 1 - inside):
+            hashes = hashes * np.uint64(0x100000001B3) + raw[at]
+    return (mixed(hashes) % np.uint64(buckets)).astype(np.int64)
 
 
 def matrix_shards(docs: DataFrame, buckets: int) -> DataFrame:
@@ -113,7 +114,7 @@ def matrix_shards(docs: DataFrame, buckets: int) -> DataFrame:
                 ends = np.searchsorted(entries, np.arange(1, len(run) + 1) * width)
                 dealt = pa.ListArray.from_arrays(pa.array(np.searchsorted(bucket[order], np.arange(buckets + 1)), pa.int32()),
                                                  distinct.take(pa.array(order)).cast(pa.string()))
-                columns = [*(c.slice(start, len(run)) for c in batch.columns[:-1]), *map(pa.array, characters(run))]
+                columns = [*(c.slice(start, len(run)) for c in batch.columns[:-1]), *characters(run)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([shard], pa.int64()), *listed(
                         pa.StructArray.from_arrays(columns, names), pa.array(ends, pa.int32()),
@@ -121,6 +122,7 @@ def matrix_shards(docs: DataFrame, buckets: int) -> DataFrame:
                     ["shard", "documents", "row_ends", "columns", "counts", "words"])
                 shard += 1
                 start += len(run)
+            pa.default_memory_pool().release_unused()
 
     return docs.select(*kept.columns, "text").mapInArrow(compress, SHARD.format(row=row))
 
