@@ -70,7 +70,7 @@ def test_cross_validation_matches_brute_force(spark):
     df = spark.createDataFrame(_series_rows(), "k string, x int, y double")
     best = FC.cross_validated_lines(df, "x", "y", ["k"]).where("k = 'A'").collect()[0]
     rows = (df.where("k = 'A' AND y IS NOT NULL")
-            .withColumn("fold", FC.fold_of(["k", "x"], FC.CV_FOLDS, 42)).collect())
+            .withColumn("fold", FC.fold_of(["k"], "x", "y", FC.CV_FOLDS, 42)).collect())
     x = np.array([r["x"] for r in rows], float)
     y = np.array([r["y"] for r in rows], float)
     fold = np.array([r["fold"] for r in rows])
@@ -96,6 +96,16 @@ def test_cross_validation_matches_brute_force(spark):
     assert best["intercept"] == pytest.approx(a, rel=1e-9)
 
 
+def test_short_series_all_get_a_line(spark):
+    rows = [(f"k{i}", d, float(i + d * d)) for i in range(200) for d in range(3)]
+    rows += [("single", 4, 7.0), ("single", 5, None), ("single", 6, None), ("few", 1, 2.0)]
+    lines = FC.cross_validated_lines(spark.createDataFrame(rows, "k string, x int, y double"), "x", "y", ["k"], min_rows=3)
+    found = {r["k"]: r for r in lines.collect()}
+    assert len(found) == 201 and "few" not in found
+    assert (found["single"]["slope"], found["single"]["intercept"]) == (0.0, 7.0)
+    assert all(r["cv_rmse"] is not None for k, r in found.items() if k != "single")
+
+
 def _second_differences(values):
     v = np.array(values, float)
     return np.diff(v, 2)
