@@ -6,9 +6,9 @@ file is delivered and however the stream is stopped and restarted.
 
 Layout: ``<table>/lines/file_key=<k>/part=<p>/`` and ``<table>/ledger/``.  A
 micro-batch writes the lines that the table lacks as a new part, then records
-the part in the ledger; parts that aren't recorded don't count.  As every report
-file has a folder of its own, a batch lists and reads only the folders of the
-report files in it.  What a batch stores depends on the lines that are held, not
+the part in the ledger; parts that aren't recorded don't count.  Report files
+are dealt into a fixed number of folders by their names, so a batch lists and
+reads only the folders of the report files in it, and never more than there are.  What a batch stores depends on the lines that are held, not
 on its number: a replayed batch adds nothing twice, and neither does a stream
 that starts over with a new checkpoint folder.
 """
@@ -32,6 +32,9 @@ LINE_SCHEMA = (
     "incidence_rate double, case_fatality_ratio double, combined_key string")
 OUTPUT_COLUMNS = [column.split()[0] for column in LINE_SCHEMA.split(", ")]
 
+# Folders that report files are dealt into.  A table keeps the number it began with.
+FILE_KEYS = 256
+
 # Source files that one micro-batch takes unless told otherwise.
 FILES_PER_TRIGGER = 64
 
@@ -59,10 +62,9 @@ class HarmonisedTable:
 
     def merge_batch(self, batch: DataFrame) -> None:
         """Store the lines of ``batch`` whose identity is not stored yet."""
-        # A digest, since a file's name may hold characters that a folder's can't.
-        rows = (batch.select(*OUTPUT_COLUMNS).dropDuplicates(list(IDENTITY))
-                .withColumn("file_key", F.md5(F.coalesce("report_file", F.lit("")))))
-        # One key for each report file of the batch, bounded by the files that a trigger takes.
+        key = F.pmod(F.xxhash64(F.coalesce("report_file", F.lit(""))), F.lit(FILE_KEYS)).cast("string")
+        rows = batch.select(*OUTPUT_COLUMNS).dropDuplicates(list(IDENTITY)).withColumn("file_key", key)
+        # FILE_KEYS at most, however many report files the batch holds.
         keys = [row.file_key for row in rows.select("file_key").distinct().collect()]
         folders = [f"{self.lines}/file_key={key}" for key in keys]
         stored = self._recorded([f for f in folders if path_exists(self.spark, f)]).select(*IDENTITY)

@@ -1,8 +1,9 @@
 """Streaming jobs over a folder of arriving daily report files.
 
 Each job reads new report files with Structured Streaming's file source,
-harmonises the lines exactly as the batch ingest does, and folds every
-micro-batch into a small result table kept as a :class:`VersionedTable`:
+harmonises the lines exactly as the batch ingest does, and keeps a result
+table current.  The first two fold every micro-batch into a small
+:class:`VersionedTable`, the third keeps its places in Spark's state store:
 
 * ``daily totals``: sums per country and day.  Sums are additive, so a batch
   is pre-aggregated to one row per (country, day) before it meets the table;
@@ -12,7 +13,8 @@ micro-batch into a small result table kept as a :class:`VersionedTable`:
   newer time replaces the table; lines of an older time are ignored; lines
   equal to the stored time add to it, however late they arrive.
 * ``current place reports``: per place the line with the newest update time.
-  Older lines never replace a stored one.
+  Older lines never replace a stored one.  Each batch writes only the places
+  that its lines name, so it costs the same however many places there are.
 
 The stream's checkpoint records which files each batch took, so a restarted
 job neither skips nor repeats a file, and the batch-id versioning of the table
@@ -26,12 +28,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelspark.operators.harmonise import RAW_REPORT_COLUMNS, harmonise_reports
 from panelspark.operators.snapshot import top_k
 from panelspark.operators.totals import TREND_MEASURES, daily_totals
-from panelspark.streaming.versioned import VersionedTable
+from panelspark.streaming.versioned import VersionedTable, claim_table, path_exists
 
 KEY = "country_region"
 PLACE_KEYS = ("country_region", "province_state", "admin2")
@@ -90,19 +92,6 @@ def merge_latest_deaths(prev: DataFrame, batch: DataFrame) -> DataFrame:
             .select(*prev.columns))
 
 
-def merge_current_places(prev: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per place, the line with the newest update time among stored and new.
-
-    ``max`` of a struct led by ``last_update`` picks the newest line whole;
-    grouping treats null keys as equal, as place identity requires.
-    """
-    newest = F.max(F.struct(*PLACE_VALUES)).alias("newest")
-    rows = batch.where(F.col("last_update").isNotNull()).select(*PLACE_KEYS, *PLACE_VALUES)
-    both = prev.unionByName(rows.select(*prev.columns))
-    return (both.groupBy(*PLACE_KEYS).agg(newest)
-            .select(*PLACE_KEYS, *[F.col(f"newest.{c}").alias(c) for c in PLACE_VALUES]))
-
-
 # --- running a job -----------------------------------------------------------
 
 def start_table_stream(stream: DataFrame, table: VersionedTable, schema: str,
@@ -117,10 +106,15 @@ def start_table_stream(stream: DataFrame, table: VersionedTable, schema: str,
     runs on a processing-time trigger until stopped.
     """
     def fold(batch: DataFrame, batch_id: int) -> None:
+        claim_table(batch.sparkSession, table.path, checkpoint_dir)
         table.merge_batch(batch, batch_id, schema, merge)
 
-    writer = (stream.writeStream.foreachBatch(fold)
-              .option("checkpointLocation", checkpoint_dir))
+    return _start(stream.writeStream.foreachBatch(fold), checkpoint_dir, available_now, processing_time, name)
+
+
+def _start(writer: DataStreamWriter, checkpoint_dir: str, available_now: bool,
+           processing_time: str | None, name: str | None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint_dir)
     if name:
         writer = writer.queryName(name)
     if available_now:
@@ -130,6 +124,25 @@ def start_table_stream(stream: DataFrame, table: VersionedTable, schema: str,
     return writer.start()
 
 
+def start_current_places(stream: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True,
+                         processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
+    """Start keeping the newest line of each place, grouped with null keys equal.
+
+    ``max`` of a struct led by ``last_update`` picks the newest line whole.
+    What a batch changed is written under its number: a batch that runs again
+    replaces its own changes and nothing else.
+    """
+    newest = (stream.where(F.col("last_update").isNotNull()).groupBy(*PLACE_KEYS)
+              .agg(F.max(F.struct(*PLACE_VALUES)).alias("newest")))
+
+    def write(changes: DataFrame, batch_id: int) -> None:
+        claim_table(changes.sparkSession, table_dir, checkpoint_dir)
+        (changes.select(*PLACE_KEYS, "newest.*")
+         .write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/changes/batch={batch_id}"))
+
+    return _start(newest.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir, available_now, processing_time, name)
+
+
 def run_until_caught_up(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait for a query to finish (available-now) and surface its error."""
     query.awaitTermination(timeout_s)
@@ -151,14 +164,17 @@ def rank_deaths_table(spark: SparkSession, table_dir: str, k: int = 20) -> DataF
 
 
 def current_places_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current row per place kept by the place-reports stream."""
-    return VersionedTable(spark, table_dir).read_current(CURRENT_PLACES_SCHEMA)
+    """Current row per place kept by the place-reports stream: the newest of its changes."""
+    changes = f"{table_dir.rstrip('/')}/changes"
+    if not path_exists(spark, changes):
+        return spark.createDataFrame([], CURRENT_PLACES_SCHEMA)
+    return (spark.read.schema(CURRENT_PLACES_SCHEMA).parquet(changes).groupBy(*PLACE_KEYS)
+            .agg(F.max(F.struct(*PLACE_VALUES)).alias("newest")).select(*PLACE_KEYS, "newest.*"))
 
 
 STREAM_JOBS = {
     "daily_totals_by_country": (DAILY_TOTALS_SCHEMA, merge_daily_totals),
     "rank_deaths_latest": (LATEST_DEATHS_SCHEMA, merge_latest_deaths),
-    "current_place_reports": (CURRENT_PLACES_SCHEMA, merge_current_places),
 }
 
 
@@ -166,8 +182,10 @@ def start_report_job(spark: SparkSession, job: str, source_dir: str, table_dir:
                      checkpoint_dir: str, files_per_trigger: int | None = None,
                      available_now: bool = True,
                      processing_time: str | None = None) -> StreamingQuery:
-    """Start one of :data:`STREAM_JOBS` over the report files of ``source_dir``."""
-    schema, merge = STREAM_JOBS[job]
+    """Start one of :data:`STREAM_JOBS`, or ``current_place_reports``, over the report files of ``source_dir``."""
     stream = report_stream(spark, source_dir, files_per_trigger)
+    if job == "current_place_reports":
+        return start_current_places(stream, table_dir, checkpoint_dir, available_now, processing_time, name=job)
+    schema, merge = STREAM_JOBS[job]
     return start_table_stream(stream, VersionedTable(spark, table_dir), schema, merge,
                               checkpoint_dir, available_now, processing_time, name=job)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v="
 SUCCESS_MARKER = "_SUCCESS"
+OWNER_PREFIX = "_stream-"
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -39,6 +40,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def claim_table(spark: SparkSession, table_dir: str, checkpoint_dir: str) -> None:
+    """Make the stream of ``checkpoint_dir`` the owner of a table; an error if it has another one."""
+    metadata = spark.read.json(f"{checkpoint_dir.rstrip('/')}/metadata", schema="id string").first()
+    fs, root = hadoop_fs(spark, table_dir)
+    names = [f.getPath().getName() for f in fs.listStatus(root)] if fs.exists(root) else []
+    owners = {name.removeprefix(OWNER_PREFIX) for name in names if name.startswith(OWNER_PREFIX)}
+    if owners - {metadata["id"]}:
+        raise ValueError(f"{table_dir} belongs to a stream with another checkpoint than {checkpoint_dir}; "
+                         "go on with that one, or begin a new table")
+    if not owners:
+        fs.create(hadoop_fs(spark, f"{table_dir.rstrip('/')}/{OWNER_PREFIX}{metadata['id']}")[1]).close()
+
+
 class VersionedTable:
     """A Parquet table stored as numbered, fully written versions."""
 
