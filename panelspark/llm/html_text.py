@@ -3,15 +3,18 @@
 For every element of a page the density is its number of characters per tag,
 adjusted for links: text inside links counts against it.  Of the elements
 that hold blocks, the one whose children's densities have the largest sum
-holds the main text.  Where it lies in an element that the page marks as its
-article, that is taken whole.  Elsewhere the lowest density on the path up to
-the body is the threshold that its siblings must reach to belong to the text;
-headings beside it always do.
+holds the main text.  The lowest density on the path up to the body is the
+threshold that what stands beside it must reach to belong to the text.  Short
+pieces don't reach it: headings belong to the text all the same, and so do
+paragraphs without links, such as a byline or a last line.  An element that the
+page marks as its article only bounds the search: within it, nothing but
+stretches of links below the threshold is left out.
 
 Elements that never hold an article's words (menus, scripts, forms, adverts,
 reader comments, ...) are left out by tag, role, class or id before densities
 are computed.  A class or id doesn't count where the element holds an article
-or nearly all of the page's text.  The text is returned in blocks, one for each paragraph,
+or nearly all of the page's text; replies are left out even if each is marked as
+an article, as long as there is another one.  The text is returned in blocks, one for each paragraph,
 heading, list item or the like, joined by an empty line.  Null, empty and
 textless pages give the empty text; unclosed and cut-off markup is read as
 browsers do.
@@ -21,6 +24,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -40,8 +44,10 @@ ROLES = frozenset("alert banner complementary contentinfo dialog form menu menub
 #: Words in a class or id that name something other than the article.
 NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                   "disqus footer header masthead menu modal nav navbar navigation newsletter notice outbrain pagination "
-                  "pager popup promo promoted recommended related share sharing sidebar signup social sponsor "
+                  "pager popup promo promoted recommended related replies reply responses share sharing sidebar signup social sponsor "
                   "sponsored subscribe subscription taboola toolbar widget".split())
+#: Those that name what readers have written.
+READERS = frozenset("comment comments disqus replies reply responses".split())
 #: Parts of a class that tell what an element has or allows, not what it is.
 STATES = re.compile(r"(?<!\S)(?:has|no|with|without)-\S+|\S+-(?:open|closed|enabled|disabled)(?!\S)")
 #: With one of these words, a header is the article's own.
@@ -53,6 +59,8 @@ ENDED_BY = {
     "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
     "tr": frozenset(["tr", "tbody", "tfoot"]), "td": frozenset(["td", "th", "tr", "tbody", "tfoot"]),
     "th": frozenset(["td", "th", "tr", "tbody", "tfoot"]), "option": frozenset(["option", "optgroup"])}
+#: The open elements that each tag ends.
+ENDS = {tag: [name for name, tags in ENDED_BY.items() if tag in tags] for tags in ENDED_BY.values() for tag in tags}
 #: Elements that can hold an article.
 HOLDERS = frozenset("article body div html main section td".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup header".split())
@@ -89,37 +97,57 @@ def other_names(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
 
 
 class Page(HTMLParser):
-    """Builds the tree of elements, closing what the markup leaves open."""
+    """Builds the tree of elements, closing what the markup leaves open.
+
+    Open elements are counted by tag within each scope, so the open ones are
+    searched only if there is one to close: many that are never closed cost no more.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        self.scopes = [Counter(["html"])]
+        self.all_open = Counter(["html"])
         # A tag that the page's end cuts off isn't text.
         self.feed(re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", html))
         self.close()
 
+    def shut(self, depth: int) -> None:
+        """Close the open elements from ``depth`` on."""
+        while len(self.open) > depth:
+            tag = self.open.pop().tag
+            self.all_open[tag] -= 1
+            self.scopes[-1][tag] -= 1
+            if tag in SCOPES:
+                self.scopes.pop()
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if tag in ENDED_BY.get(self.open[depth].tag, ()):
-                del self.open[depth:]
-            elif self.open[depth].tag in SCOPES:
-                break
+        if any(self.scopes[-1][name] > 0 for name in ENDS.get(tag, ())):
+            depth = len(self.open) - 1
+            while tag not in ENDED_BY.get(self.open[depth].tag, ()):
+                depth -= 1
+            self.shut(depth)
         element = Element(tag, is_dropped(tag, dict(attrs)), other_names(tag, dict(attrs)))
         self.open[-1].parts.append(element)
         if tag not in VOID:
             self.open.append(element)
+            self.all_open[tag] += 1
+            if tag in SCOPES:
+                self.scopes.append(Counter())
+            self.scopes[-1][tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
-                return
-            if self.open[depth].tag in SCOPES and tag not in SCOPES | {"div", "section", "body"}:
-                return
+        anywhere = tag in SCOPES or tag in ("div", "section")
+        if (self.all_open if anywhere else self.scopes[-1])[tag] > 0:
+            depth = len(self.open) - 1
+            while depth and self.open[depth].tag != tag:
+                depth -= 1
+            if depth:  # the page itself stays open
+                self.shut(depth)
 
     def handle_data(self, data: str) -> None:
         self.open[-1].parts.append(data)
@@ -138,18 +166,24 @@ def drop_named(elements: list[Element]) -> None:
     """Drop elements by their names, unless they hold an article or nearly all text."""
     if not any(e.named for e in elements):
         return
+    by_readers, other_article = set(), False
+    for e in elements:
+        if id(e) in by_readers or not e.named.isdisjoint(READERS):
+            by_readers.update([id(e)], map(id, e.children()))
+        else:
+            other_article |= e.tag == "article"
     chars, plain, holds = {}, {}, {}
     for e in reversed(elements):
         inner = e.children()
         own = sum(len("".join(p.split())) for p in e.parts if isinstance(p, str))
         chars[id(e)] = own + sum(chars[id(c)] for c in inner)
         plain[id(e)] = own + sum(plain[id(c)] for c in inner if not c.named)
-        holds[id(e)] = (e.tag == "article" and e.named.isdisjoint(("comment", "comments"))
-                        or e.tag == "main" or any(holds[id(c)] for c in inner))
+        holds[id(e)] = not (other_article and id(e) in by_readers) and (
+            e.tag == "article" and e.named.isdisjoint(READERS) or e.tag == "main" or any(holds[id(c)] for c in inner))
     rest = plain[id(elements[0])] + sum(plain[id(e)] for e in elements if e.named and holds[id(e)])
     # The largest first, so that a wrapper is kept before what it holds is judged.
     for e in sorted((e for e in elements if e.named and not holds[id(e)]), key=lambda e: -chars[id(e)]):
-        if chars[id(e)] > 4 * rest:
+        if chars[id(e)] > 4 * rest and not (other_article and id(e) in by_readers):
             rest += plain[id(e)]
         else:
             e.dropped = True
@@ -213,12 +247,22 @@ def main_text(html: str | None) -> str:
     path = [best]
     while path[-1] is not body and id(path[-1]) in parent:
         path.append(parent[id(path[-1])])
-    marked = next((e for e in path if e.tag in ("article", "main")), None)
-    if marked or len(path) == 1:
-        return "\n\n".join(blocks(marked or best))
+    marked = next((i for i, e in enumerate(path) if e.tag in ("article", "main")), None)
+    top = min(1, len(path) - 1) if marked is None else marked
     threshold = min(e.density for e in path)
-    return "\n\n".join(b for e in path[1].children()
-                       if e is best or e.density >= threshold or e.tag in HEADINGS for b in blocks(e))
+
+    def belongs(e: Element) -> bool:
+        if e.density >= threshold or e.tag in HEADINGS:
+            return True
+        if marked is None:
+            return e.tag == "p" and not e.links and path[top] is not body
+        return 2 * e.links <= e.chars
+
+    for inner, outer in zip(path[:top], path[1:top + 1]):
+        for e in outer.children():
+            if e is not inner and not belongs(e):
+                e.dropped = True
+    return "\n\n".join(blocks(path[top]))
 
 
 def article_text(html: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -146,3 +147,32 @@ def test_articles_without_their_surroundings():
     assert html_text.main_text(f"<article><p>{text}</p><p>cut of&am") == f"{text.strip()}\n\ncut of&am"
     assert [html_text.main_text(h) for h in (None, "", "<p>", "<nav>x</nav>")] == [""] * 4
     assert html_text.main_text("<div>" * 5000 + "deep") == "deep"
+
+
+def test_short_pieces_around_the_text_stay_and_replies_go():
+    # Made-up pages.
+    text = "This is a sentence of the article, long enough to weigh something. " * 4
+    story = f"<div class=story><h1>T</h1><p>By Ann</p><div class=txt><p>{text}<p>{text}</div><p>Last line of it.</p></div>"
+    expected = "\n\n".join(["T", "By Ann", text.strip(), text.strip(), "Last line of it."])
+    assert html_text.main_text(f"<body>{story}<div><a href=/more>More</a></div></body>") == expected
+    links = "<div>" + "<a href=/x>Another story</a> " * 5 + "</div>"
+    assert html_text.main_text(f"<body><article>{story}{links}</article></body>") == expected
+    reply = f"<article><p>{text * 9}</p></article>"
+    for name in ("replies", "comments", "user-comment"):
+        assert html_text.main_text(f"<body><article><p>{text}</p></article><section class='{name}'>{reply}</section></body>") == text.strip()
+    assert html_text.main_text(f"<body><div class=comments>{reply}</div></body>") == (text * 9).strip()
+
+
+def test_unclosed_tags_take_linear_time():
+    def seconds(page):
+        start = time.process_time()
+        html_text.main_text(page)
+        return time.process_time() - start
+
+    for tags in ("<b>x", "<b>x</i>", "<li><b>x</p>"):
+        seconds(tags * 1000)
+        assert seconds(tags * 40_000) < 20 * seconds(tags * 5_000) + 0.5
+
+
+def test_tables_without_pages(spark):
+    assert spark.createDataFrame([], "html string").select(html_text.article_text(F.col("html"))).count() == 0
