@@ -62,7 +62,7 @@ def reporting_periods_by_area(spark: SparkSession, data_dir: str, max_gap: int =
     found = periods(days, AREA, "day", max_gap)
     # An area's periods follow each other; few enough for a window by area.
     following = F.expr(f"lead(first_day) OVER (PARTITION BY {', '.join(AREA)} ORDER BY first_day)")
-    newest = lines.agg(F.max("day")).scalar()
+    newest = load_table(spark, data_dir, DAILY_REPORTS).select("report_file").distinct().agg(F.max(report_day())).scalar()
     silent = F.coalesce(F.datediff(following, "last_day") - 1, F.datediff(newest, "last_day"))
     return found.select(*AREA, "first_day", "last_day", F.col("days").alias("report_days"), silent.alias("silent_days"))
 
