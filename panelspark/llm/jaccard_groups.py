@@ -15,7 +15,11 @@ similarity of 0.8 or more; a group is all that chains of links connect.
    pass, those outside the block's largest group are dealt into parts again;
    every two of these parts meet, and each meets every part of the largest
    group.  So no task holds more than two parts, however few are linked.
-4. Links are followed to connected groups by repeated joins.
+4. Where more than one part is outside the largest group, as with documents
+   that only share a template, the block is first divided by rare shingles:
+   of two similar sets, each holds one of the other's rarest fifth.  What a
+   template adds is frequent, so it no longer brings its documents together.
+5. Links are followed to connected groups by repeated joins.
 
 Null and wordless texts are linked with nothing.  Rows without an id belong
 to the group of documents with the same set of shingles, if there are any.
@@ -40,6 +44,8 @@ BANDS, ROWS = 40, 5
 BLOCK = 4096
 #: Bits of the filter that picks the texts to compare: 16 MB.
 FILTER_BITS = 1 << 27
+#: Counters that tell frequent shingles from rare ones: 8 MB for any number of shingles.
+COUNTERS = 1 << 20
 SKETCH = "struct<shingles: long, low: long, high: long, bands: array<long>>"
 
 
@@ -197,6 +203,59 @@ def meetings(large: DataFrame) -> DataFrame:
             .select("block", "part", "side", "doc", "known"))
 
 
+def counter(values: np.ndarray) -> np.ndarray:
+    """The counter of each shingle; several may share one."""
+    return (values >> np.uint64(20)).astype(np.int64) & (COUNTERS - 1)
+
+
+def rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, as many as two similar sets can't both lack: columns doc, shingle.
+
+    Of two sets with a similarity of ``percent``, at least that share of each is
+    in both.  So if all shingles are put in one order, the first shared one is
+    among the first of either set.  Any order gives whole results; this one, by
+    rough frequency, makes few sets meet.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for values in batch.column(0):
+                np.add.at(counts, counter(np.frombuffer(values.as_buffer(), np.uint64)), 1)
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["at", "n"])
+
+    counts = np.zeros(COUNTERS, np.int64)
+    total = sets.select("set").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    counts[total["at"].to_numpy()] = total["n"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    @F.arrow_udf("array<long>")
+    def first(column: pa.Array) -> pa.Array:
+        out = []
+        for packed in column:
+            values = np.frombuffer(packed.as_buffer(), np.uint64)
+            order = np.lexsort((values, shared.value[counter(values)]))
+            out.append(values[order[:len(values) - -(-percent * len(values) // 100) + 1]].view(np.int64))
+        return pa.array(out, pa.list_(pa.int64()))
+
+    return sets.select("doc", F.explode(first("set")).alias("shingle"))
+
+
+def divided(large: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``large`` (block, doc, known) with blocks of rare shingles for those that hold many unlinked documents."""
+    outside = F.sum("count") - F.max("count")
+    crowded = (large.groupBy("block", "known").count().groupBy("block").agg(outside.alias("outside"))
+               .where(F.col("outside") > BLOCK).select("block"))
+    crowd = materialise(large.join(crowded, "block", "left_semi").select("doc", "known").distinct(), "crowd")
+    if crowd.isEmpty():
+        return large
+    rare = materialise(rarest(sets.join(crowd, "doc", "left_semi"), percent).join(crowd, "doc"), "rare-shingles")
+    shared = (rare.groupBy("shingle").agg(F.min("doc").alias("block"), F.min("known").alias("low"), F.max("known").alias("high"))
+              .where("low < high").select("shingle", "block"))
+    return (large.join(crowded, "block", "left_anti")
+            .unionByName(rare.join(shared, "shingle").select("block", "doc", "known")).distinct())
+
+
 def similar_links(docs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     """Groups among ``distinct`` (columns doc, bands), as (doc, first)."""
     bands = distinct.select("doc", F.explode("bands").alias("band"))
@@ -216,9 +275,9 @@ def similar_links(docs: DataFrame, distinct: DataFrame, percent: int) -> DataFra
     found = materialise(join_blocks(first.withColumns({"side": F.lit(0), "known": F.col("doc")}), sets, percent), "block-links")
     groups = connected(found)
 
-    large = (placed.where("parts > 1").join(groups, "doc", "left")
-             .select("block", "doc", F.coalesce("first", "doc").alias("known")))
-    more = materialise(join_blocks(meetings(large), sets, percent), "block-links")
+    large = materialise(placed.where("parts > 1").join(groups, "doc", "left")
+                        .select("block", "doc", F.coalesce("first", "doc").alias("known")), "large-blocks")
+    more = materialise(join_blocks(meetings(divided(large, sets, percent)), sets, percent), "block-links")
     return groups if more.isEmpty() else connected(found.unionByName(more))
 
 

@@ -55,9 +55,9 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
 
 
 def test_blocks_of_unlinked_documents_stay_cut_up(spark, monkeypatch):
-    # Made-up texts: one template with words of each document's own, and a few near copies.
+    # Made-up texts: so large a template that rare shingles can't divide its documents, and a few near copies.
     template = " ".join(f"t{i}" for i in range(60))
-    texts = {k: template + "".join(f" own{k}-{i}" for i in range(20)) for k in range(150)}
+    texts = {k: template + "".join(f" own{k}-{i}" for i in range(12)) for k in range(150)}
     texts |= {200 + k: texts[k * 7] + " end" for k in range(20)}
     largest, join = [], jaccard_groups.join_blocks
 
@@ -72,6 +72,40 @@ def test_blocks_of_unlinked_documents_stay_cut_up(spark, monkeypatch):
     assert len(largest) == 2 and max(largest) <= 3 * 30  # two parts, and what chance adds
 
 
+def test_documents_of_one_template_dont_all_meet(spark, monkeypatch):
+    # Made-up texts: a template that makes up most of each text, words of their own, and near copies of some.
+    template = " ".join(f"t{i}" for i in range(60))
+    texts = {k: template + "".join(f" own{k}-{i}" for i in range(20)) for k in range(3000)}
+    texts |= {5000 + k: texts[k * 7] + " end" for k in range(200)}
+    copied, join = [], jaccard_groups.join_blocks
+
+    def watched(members, sets, percent):
+        copied.append(members.count())
+        return join(members, sets, percent)
+
+    monkeypatch.setattr(jaccard_groups, "BLOCK", 100)
+    monkeypatch.setattr(jaccard_groups, "join_blocks", watched)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    out = dict(near_copy_groups(docs).select("doc_id", "component_id").collect())
+    assert out == {k: (k - 5000) * 7 if k >= 5000 else k for k in texts}
+    assert copied[1] < len(texts)
+
+
+def test_similar_sets_share_one_of_their_rarest_shingles(spark):
+    rng = np.random.default_rng(6)
+    base = np.unique(rng.integers(0, 1 << 63, 200).astype(np.uint64))
+    sets = [base[np.sort(rng.permutation(200)[:rng.integers(1, 200)])] for _ in range(60)] + [base[:4], base[:5], base[1:5]]
+    rare = {}
+    table = spark.createDataFrame([(i, s.tobytes()) for i, s in enumerate(sets)], "doc long, set binary")
+    for doc, shingle in jaccard_groups.rarest(table, 80).collect():
+        rare.setdefault(doc, set()).add(shingle)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            both = len(np.intersect1d(a, b))
+            if 100 * both >= 80 * (len(a) + len(b) - both):
+                assert rare[i] & rare[j]
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = spark.createDataFrame([(2, text, 1), (3, text + " end", 2), (3, text + " end", 2), (4, "other", 3), (4, "other", 3),
