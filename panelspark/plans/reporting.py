@@ -7,6 +7,7 @@
 * rank correlations over single report lines;
 * the nearest known population of every reported coordinate, and the last
   known mobility of every state report;
+* the country of the lookup that each written country name stands for;
 * outbreak waves of different countries that share days, and differences
   between the two sources of confirmed counts.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.timeparse import parse_date
+from panelspark.operators.matching import resolve_names
 from panelspark.operators.nearest import nearest, on_earth
 from panelspark.operators.periods import last_known, overlapping, periods
 from panelspark.operators.ranks import spearman_of_rows
@@ -83,6 +85,16 @@ def places_without_reports(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("uid", *AREA, "combined_key", "population"))
 
 
+def resolve_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country of the lookup that every written country name stands for, and how it was recognised.
+
+    Aliases, accents, case and stray spaces would otherwise split a country's series.
+    """
+    written = load_table(spark, data_dir, DAILY_REPORTS).groupBy(KEY).agg(F.count(F.lit(1)).alias("rows"))
+    found = resolve_names(written, load_table(spark, data_dir, PLACES), KEY)
+    return found.select(F.col(KEY).alias("written"), "country", "match", "rows")
+
+
 def report_totals_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and reporting places per day for the world, every country and every province.
 

@@ -41,6 +41,9 @@ MOBILITY_SUFFIX = "_percent_change_from_baseline"
 # that the lagged correlation looks at.
 MAX_MOBILITY_LAG = 21
 
+# Farthest day ahead on which past forecasts are compared with what came.
+BACKTEST_DAYS = 10
+
 
 def wide_to_long_confirmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide confirmed series as one row per place and day."""
@@ -159,6 +162,14 @@ def forecast_fit_rmse(spark: SparkSession, data_dir: str,
     return FC.residual_rmse(feats, models, "date_of_year", "confirmed", [KEY])
 
 
+def forecast_backtest_by_country(spark: SparkSession, data_dir: str, days: int = BACKTEST_DAYS) -> DataFrame:
+    """How far each country's line would have missed one to ten days ahead, had it been drawn on every day.
+
+    Beside it stands the error of assuming no change, which a useful forecast must beat.
+    """
+    return FC.backtest_lines(day_of_year_features(spark, data_dir), "date_of_year", "confirmed", "date", [KEY], days)
+
+
 def _recovered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_day_features(country_series_recovered(spark, data_dir))
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelspark.operators.matching import resolve_names
 from panelspark.operators.nearest import distance_km, nearest
 from panelspark.operators.periods import last_known, overlapping, periods
 from panelspark.operators.ranks import spearman_of_rows
@@ -20,7 +21,7 @@ DAY = dt.date(2023, 1, 1)
 
 
 @pytest.mark.parametrize("name", ["reporting_periods_by_area", "places_without_reports", "reports_against_series",
-                                  "report_totals_by_level", "correlation_report_lines"])
+                                  "report_totals_by_level", "correlation_report_lines", "resolve_country_names"])
 def test_matches_reference_sql(spark, sf_mid, name):
     assert_same_rows(getattr(reporting, name)(spark, sf_mid), reference_sql(name), sf_mid)
 
@@ -140,3 +141,14 @@ def test_summaries_come_close_to_all_lines(spark, sf_mid):
             v = r[column]
             assert (v is None) == (len(rates) == 0)
             assert v is None or (rates < v).mean() <= q + 0.01 and (rates <= v).mean() >= q - 0.01
+
+
+def test_names_match_by_text_then_form_then_words(spark):
+    # Made-up country names.
+    lookup = ["Tarn", "TÁRN", "Östland", "Ny Östland", "Dova", "***", None]
+    written = {"Tarn": ("Tarn", "exact"), "tarn ": ("Tarn", "form"), "Republic of  Tarn": ("Tarn", "part"), "Tarnavia": (None, None),
+               "ÖSTLAND": ("Östland", "form"), "The ny-ostland (north)": ("Ny Östland", "part"), "***": ("***", "exact"),
+               "!!": (None, None), "": (None, None), "Dova Tarn": ("Dova", "part"), None: (None, None)}
+    out = resolve_names(spark.createDataFrame([(w, 1) for w in written], "name string, country_code int"),
+                        spark.createDataFrame([(n,) for n in lookup], "name string"), "name").collect()
+    assert {r["name"]: (r["country"], r["match"]) for r in out} == written and len(out) == len(written)
