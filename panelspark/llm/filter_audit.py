@@ -20,6 +20,10 @@ of words, its nonzero entries are the distinct ones.  Flags for the other
 filters join them, and counts of documents by part and failed filters are all
 that the 120 orders need.
 
+A shard's rows travel in small blocks and its words in one list for each
+bucket, so that readers, writers and sorts hold a few of them and never a
+task's whole text.
+
 Null texts count as empty, a null part as the empty string.  An empty text
 fails A only, and E if it repeats.  A row without an id counts as later than
 all rows with one; repeated ids are documents of their own.  Documents without
@@ -51,8 +55,14 @@ CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SYMBOLS = b"#$%&*|"
 #: Text of one shard: the longer, the fewer times a word is listed.
 SHARD_BYTES = 16 << 20
+#: Buckets of words, each numbered in one piece: all shards list about half as much text as there is.
+LEAST_BUCKETS = 512
+#: Matrix entries of one block: a reader or writer may hold hundreds of blocks.
+BLOCK_ENTRIES = 1 << 14
+#: Bytes of shards that a Parquet reader decodes at once.
+ROW_GROUP_BYTES = 16 << 20
 SHARD = ("shard: long, documents: array<{row}>, row_ends: array<int>, columns: array<int>, counts: array<int>, "
-         "words: array<array<string>>")
+         "bucket: int, words: array<string>")
 MATRIX = "documents: array<{row}>, row_ends: array<int>, columns: array<long>, counts: array<int>"
 #: What is counted of each text besides its words.
 CHARACTERS = {"n_chars": "long", "n_capitals": "long", "n_symbols": "long"}
@@ -62,9 +72,14 @@ def fields(row: StructType) -> str:
     return ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in row.fields)
 
 
-def listed(*columns: pa.Array) -> list[pa.Array]:
-    """Each array as the only value of a column of lists."""
-    return [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
+def cut(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """A column of lists: the values between each two offsets."""
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+
+
+def list_offsets(lists: pa.ListArray) -> np.ndarray:
+    """Where each list begins in the flattened values, and their end."""
+    return np.r_[0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))]
 
 
 def characters(texts: pa.Array) -> list[pa.Array]:
@@ -93,11 +108,14 @@ def word_buckets(distinct: pa.Array, buckets: int) -> np.ndarray:
 def matrix_shards(docs: DataFrame, buckets: int) -> DataFrame:
     """The document-term matrix in shards whose columns are places in the shard's words, which are dealt into buckets.
 
-    All columns of ``docs`` but ``text`` are kept for each row in ``documents``, with counts of its text's characters.
+    A row is either a block of the matrix (``bucket`` is null) or the shard's
+    words of one bucket.  All columns of ``docs`` but ``text`` are kept for each
+    row in ``documents``, with counts of its text's characters.
     """
     kept = docs.drop("text")
     names = [*kept.columns, *CHARACTERS]
     row = f"struct<{fields(kept.schema)}, {', '.join(f'{k}: {v}' for k, v in CHARACTERS.items())}>"
+    columns = ["shard", "documents", "row_ends", "columns", "counts", "bucket", "words"]
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << 32
@@ -112,14 +130,19 @@ def matrix_shards(docs: DataFrame, buckets: int) -> DataFrame:
                 width = max(1, len(distinct))
                 entries, counts = np.unique(np.repeat(np.arange(len(run)), np.diff(bounds)) * width + place[codes], return_counts=True)
                 ends = np.searchsorted(entries, np.arange(1, len(run) + 1) * width)
-                dealt = pa.ListArray.from_arrays(pa.array(np.searchsorted(bucket[order], np.arange(buckets + 1)), pa.int32()),
-                                                 distinct.take(pa.array(order)).cast(pa.string()))
-                columns = [*(c.slice(start, len(run)) for c in batch.columns[:-1]), *characters(run)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard], pa.int64()), *listed(
-                        pa.StructArray.from_arrays(columns, names), pa.array(ends, pa.int32()),
-                        pa.array(entries % width, pa.int32()), pa.array(counts, pa.int32()), dealt)],
-                    ["shard", "documents", "row_ends", "columns", "counts", "words"])
+                documents = pa.StructArray.from_arrays(
+                    [*(c.slice(start, len(run)) for c in batch.columns[:-1]), *characters(run)], names)
+                # The documents that begin a block, and the entries that do.
+                firsts = np.flatnonzero(np.diff(ends // BLOCK_ENTRIES, prepend=-1))
+                begins = np.r_[0, ends][firsts]
+                rows, cells = np.r_[firsts, len(run)], np.r_[begins, len(entries)]
+                within = ends - np.repeat(begins, np.diff(rows))
+                blocks = [cut(documents, rows), *(cut(v.astype(np.int32), at) for v, at in ((within, rows), (entries % width, cells), (counts, cells)))]
+                some, begins = np.unique(bucket[order], return_index=True)
+                dealt = cut(distinct.take(pa.array(order)).cast(pa.string()), np.r_[begins, len(order)])
+                for parts in ([*blocks, pa.nulls(len(firsts), pa.int32()), pa.nulls(len(firsts), dealt.type)],
+                              [*(pa.nulls(len(some), b.type) for b in blocks), pa.array(some, pa.int32()), dealt]):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(parts[0]), shard)), *parts], columns)
                 shard += 1
                 start += len(run)
             pa.default_memory_pool().release_unused()
@@ -128,7 +151,7 @@ def matrix_shards(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def word_numbers(shards: DataFrame, buckets: int) -> DataFrame:
-    """For each shard the corpus-wide numbers of its words, in their order there (columns shard, numbers).
+    """For each shard and bucket the corpus-wide numbers of its words, in their order there (columns shard, bucket, numbers).
 
     Every bucket of words has a dictionary of its own, and the numbers of all
     are interleaved: they are unique, few are left out, and no task sees all words.
@@ -137,34 +160,32 @@ def word_numbers(shards: DataFrame, buckets: int) -> DataFrame:
         lists = lists.sort_by("shard")  # so that a task that runs again gives the same numbers
         found = lists["words"].combine_chunks()
         codes = found.flatten().dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        ends = np.r_[0, np.cumsum(pc.list_value_length(found).to_numpy(zero_copy_only=False))]
-        numbers = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(codes * buckets + lists["bucket"][0].as_py()))
+        numbers = cut(codes * buckets + lists["bucket"][0].as_py(), list_offsets(found))
         return pa.table({"shard": lists["shard"], "bucket": lists["bucket"], "numbers": numbers})
 
-    return (shards.select("shard", F.posexplode("words").alias("bucket", "words"))
-            .groupBy("bucket").applyInArrow(number, "shard: long, bucket: int, numbers: array<long>")
-            .groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("bucket", "numbers"))).alias("n"))
-            .select("shard", F.flatten("n.numbers").alias("numbers")))
+    return (shards.where("bucket is not null").select("shard", "bucket", "words")
+            .groupBy("bucket").applyInArrow(number, "shard: long, bucket: int, numbers: array<long>"))
 
 
 def document_term_matrix(docs: DataFrame) -> DataFrame:
-    """The matrix in compressed-row shards with corpus-wide columns.
+    """The matrix in compressed-row blocks with corpus-wide columns.
 
     Columns: documents (one struct for each row, without its text), row_ends,
     columns and counts.  Row i has the entries from row_ends[i-1] to
     row_ends[i]; each is a word's number and how often the document holds it.
     """
-    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for documents, ends, columns, counts, numbers in zip(*batch.columns):
-                yield pa.RecordBatch.from_arrays(listed(documents.values, ends.values, numbers.values.take(columns.values), counts.values),
-                                                 ["documents", "row_ends", "columns", "counts"])
-
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = materialise(matrix_shards(docs, buckets), "matrix-shards")
+    def rename(blocks: pa.Table, lists: pa.Table) -> pa.Table:
+        numbers = lists.sort_by("bucket")["numbers"].combine_chunks().flatten()
+        columns = blocks["columns"].combine_chunks()
+        return pa.table({"documents": blocks["documents"], "row_ends": blocks["row_ends"],
+                         "columns": cut(numbers.take(columns.flatten()), list_offsets(columns)), "counts": blocks["counts"]})
+
+    buckets = max(LEAST_BUCKETS, 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shards = materialise(matrix_shards(docs, buckets), "matrix-shards", {"parquet.block.size": ROW_GROUP_BYTES})
     row = shards.schema["documents"].dataType.elementType.simpleString()
-    return (shards.join(word_numbers(shards, buckets), "shard")
-            .select("documents", "row_ends", "columns", "counts", "numbers").mapInArrow(rename, MATRIX.format(row=row)))
+    blocks = shards.where("bucket is null").select("shard", "documents", "row_ends", "columns", "counts")
+    return (blocks.groupBy("shard").cogroup(word_numbers(shards, buckets).groupBy("shard"))
+            .applyInArrow(rename, MATRIX.format(row=row)))
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:

@@ -81,3 +81,15 @@ def test_the_matrix_numbers_words_alike_in_all_shards(spark):
                 numbers[column] = numbers.get(column, set(counted)) & {w for w in counted if counted[w] == row[column]}
             start, rows = end, rows + 1
     assert rows == len(texts) and len(numbers) == 4 and all(numbers.values())
+
+
+def test_no_row_holds_much_of_a_shard(spark):
+    words = filter_audit.BLOCK_ENTRIES // 16
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.concat_ws(
+        " ", F.transform(F.sequence(F.lit(1), F.lit(words)), lambda i: F.concat(F.lit("w"), F.col("id") % 7 + i))).alias("text"))
+    shards = filter_audit.matrix_shards(docs.coalesce(1), 8)
+    most = shards.agg(F.max(F.size("columns")), F.max(F.size("words")), F.sum(F.size(F.coalesce("documents", F.array())))).first()
+    assert most[0] <= filter_audit.BLOCK_ENTRIES + words and most[1] < words and most[2] == 200
+    totals = filter_audit.row_totals(filter_audit.document_term_matrix(docs)).collect()
+    assert sorted(t["doc_id"] for t in totals) == list(range(200))
+    assert {(t["n_words"], t["n_distinct"]) for t in totals} == {(words, words)}
