@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from panelspark.operators.forest import in_large_partitions
 from panelspark.plans import models
 
 
@@ -30,3 +31,10 @@ def test_predictions_cover_every_test_row(spark, sf_small):
         pred = predict(spark, sf_small)
         assert pred.count() == frame.where(F.col("split") == "test").count()
         assert pred.where(F.col("prediction").isNull()).count() == 0
+
+
+def test_few_training_rows_lie_in_one_partition(spark):
+    rows = spark.range(0, 1000, numPartitions=8)
+    assert in_large_partitions(rows).rdd.getNumPartitions() == 1
+    assert in_large_partitions(rows, 300).rdd.getNumPartitions() == 4
+    assert in_large_partitions(rows.where("false")).rdd.getNumPartitions() == 1
