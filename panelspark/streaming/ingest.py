@@ -17,12 +17,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelspark.streaming.reports import report_stream
-from panelspark.streaming.versioned import null_safe_equal, path_exists
+from panelspark.streaming.versioned import path_exists
 
 IDENTITY = ("report_file", "country_region", "province_state", "admin2")
 
@@ -39,6 +39,18 @@ FILE_KEYS = 256
 FILES_PER_TRIGGER = 64
 
 
+def lines_to_store(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """One line of each identity in ``batch`` that ``stored`` lacks.
+
+    Structs are equal if their nulls are, too.  With one such key for both
+    steps, lines are moved and sorted once to drop repeats and stored ones.
+    """
+    identity = F.struct(*IDENTITY).alias("_identity")
+    earlier = F.lag(F.lit(True)).over(Window.partitionBy("_identity").orderBy("_identity"))
+    return (batch.select("*", identity).withColumn("_repeat", earlier).where("_repeat is null")
+            .join(stored.select(identity), "_identity", "left_anti").drop("_identity", "_repeat"))
+
+
 class HarmonisedTable:
     """The harmonised report table, grown batch by batch without repeats."""
 
@@ -63,12 +75,11 @@ class HarmonisedTable:
     def merge_batch(self, batch: DataFrame) -> None:
         """Store the lines of ``batch`` whose identity is not stored yet."""
         key = F.pmod(F.xxhash64(F.coalesce("report_file", F.lit(""))), F.lit(FILE_KEYS)).cast("string")
-        rows = batch.select(*OUTPUT_COLUMNS).dropDuplicates(list(IDENTITY)).withColumn("file_key", key)
         # FILE_KEYS at most, however many report files the batch holds.
-        keys = [row.file_key for row in rows.select("file_key").distinct().collect()]
+        keys = [row.file_key for row in batch.select(key.alias("file_key")).distinct().collect()]
         folders = [f"{self.lines}/file_key={key}" for key in keys]
-        stored = self._recorded([f for f in folders if path_exists(self.spark, f)]).select(*IDENTITY)
-        new = rows.join(stored, null_safe_equal(rows, stored, IDENTITY), "left_anti")
+        stored = self._recorded([f for f in folders if path_exists(self.spark, f)])
+        new = lines_to_store(batch.select(*OUTPUT_COLUMNS, key.alias("file_key")), stored)
         part = uuid.uuid4().hex
         # Few files for each report file, while a very large one is split among tasks.
         (new.withColumn("part", F.lit(part)).hint("rebalance", "file_key")

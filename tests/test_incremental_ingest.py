@@ -1,7 +1,7 @@
 """The incremental ingest over small report files: repeats, restarts, lost progress."""
 
 from panelspark.operators.harmonise import RAW_REPORT_COLUMNS
-from panelspark.streaming.ingest import HarmonisedTable, harmonised_table, start_incremental_ingest
+from panelspark.streaming.ingest import LINE_SCHEMA, HarmonisedTable, harmonised_table, lines_to_store, start_incremental_ingest
 from panelspark.streaming.reports import run_until_caught_up
 
 SCHEMA = ", ".join(f"{name} {dtype if isinstance(dtype, str) else dtype.simpleString()}"
@@ -56,3 +56,20 @@ def test_a_part_that_was_never_recorded_does_not_count(spark, tmp_path):
 
 def test_a_table_without_any_batch_is_empty(spark, tmp_path):
     assert _held(spark, str(tmp_path / "table")) == []
+
+
+def test_a_batch_is_moved_once_to_drop_repeats_and_stored_lines(spark, capsys):
+    def lines(*keys):
+        return spark.createDataFrame([(f, p, c, None, *[None] * 10) for f, c, p in keys], LINE_SCHEMA)
+
+    before = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        new = lines_to_store(lines(("1", "A", None), ("1", "A", None), ("1", "A", "p"), ("2", "A", None)), lines(("1", "A", "p"), ("2", "A", None)))
+        new.explain("simple")
+        assert [(r.report_file, r.country_region, r.province_state) for r in new.collect()] == [("1", "A", None)]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2  # the batch and the stored lines
