@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.session import materialise
+from panelspark.session import materialise, spread_rows
 
 
 def mean_ranks(counts: DataFrame, group: str, value: str, n: str) -> DataFrame:
@@ -44,7 +44,8 @@ def spearman_of_rows(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     value = {m: F.nanvl(F.col(m).cast("double"), F.lit(None).cast("double")) for m in measures}
     both = F.explode(F.array(*[F.struct(F.lit(i).alias("pair"), value[a].alias("a"), value[b].alias("b"))
                                for i, (a, b) in enumerate(pairs)]))
-    met = materialise(df.select(both.alias("p")).select("p.*").where("a is not null and b is not null")
+    # Each row is counted once for every pair.
+    met = materialise(spread_rows(df.select(*measures), *measures).select(both.alias("p")).select("p.*").where("a is not null and b is not null")
                       .groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("n")), "value-pairs")
     # Both sides of a pair are groups of their own: 2 * pair and 2 * pair + 1.
     sides = met.select("n", F.explode(F.array(F.struct((2 * F.col("pair")).alias("side"), F.col("a").alias("value")),

@@ -15,6 +15,7 @@ from panelspark.operators.periods import last_known, overlapping, periods
 from panelspark.operators.ranks import spearman_of_rows
 from panelspark.plans import reporting
 from panelspark.plans.sql import reference_sql
+from panelspark.session import spread_rows
 from tests.frames import assert_same_rows
 
 DAY = dt.date(2023, 1, 1)
@@ -152,3 +153,10 @@ def test_names_match_by_text_then_form_then_words(spark):
     out = resolve_names(spark.createDataFrame([(w, 1) for w in written], "name string, country_code int"),
                         spark.createDataFrame([(n,) for n in lookup], "name string"), "name").collect()
     assert {r["name"]: (r["country"], r["match"]) for r in out} == written and len(out) == len(written)
+
+
+def test_no_task_gets_more_than_its_share_of_rows(spark):
+    rows = spark.range(0, 10_000, numPartitions=1)
+    sizes = spread_rows(rows, "id", rows_per_task=1000).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 10 and sum(r["count"] for r in sizes) == 10_000 and max(r["count"] for r in sizes) < 1500
+    assert spread_rows(rows, "id").rdd.getNumPartitions() == 1
