@@ -26,7 +26,7 @@ from panelspark.plans.inputs import harmonised_reports
 from panelspark.plans.models import fill_coordinates_within_group, ingest_state_reports
 from panelspark.plans.series import (KEY, MOBILITY_MEASURES, MOBILITY_SUFFIX, country_series_confirmed,
                                      seven_day_incidence_by_country)
-from panelspark.session import materialise
+from panelspark.session import materialise, spread_rows
 from panelspark.sources.tables import DAILY_REPORTS, MOBILITY, PLACES, load_table
 
 AREA = ("country_region", "province_state", "admin2")
@@ -181,7 +181,7 @@ def overlapping_outbreak_waves(spark: SparkSession, data_dir: str, incidence: fl
 
 def reports_against_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed counts of each country and day by report files and by wide series, and their difference."""
-    reported = (load_table(spark, data_dir, DAILY_REPORTS).distinct().groupBy(KEY, report_day().alias("day"))
+    reported = (spread_rows(load_table(spark, data_dir, DAILY_REPORTS), "report_file", *AREA).distinct().groupBy(KEY, report_day().alias("day"))
                 .agg(F.sum("confirmed").alias("reported")))
     series = country_series_confirmed(spark, data_dir).select(KEY, F.col("date").alias("day"), F.col("confirmed").cast("bigint").alias("series"))
     return reported.join(series, [KEY, "day"], "full").withColumn("difference", F.col("reported") - F.col("series"))
