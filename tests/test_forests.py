@@ -1,10 +1,12 @@
 """Cross-validated forests: chosen settings, held-out error and predictions."""
 
 import math
+import threading
 
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
-from panelspark.operators.forest import in_large_partitions
+from panelspark.operators.forest import cross_validated_errors, in_large_partitions
 from panelspark.plans import models
 
 
@@ -38,3 +40,26 @@ def test_few_training_rows_lie_in_one_partition(spark):
     assert in_large_partitions(rows).rdd.getNumPartitions() == 1
     assert in_large_partitions(rows, 300).rdd.getNumPartitions() == 4
     assert in_large_partitions(rows.where("false")).rdd.getNumPartitions() == 1
+
+
+class FitsTogether:
+    """Predicts its setting times its training rows, once ten fits have begun."""
+
+    def __init__(self):
+        self.begun = threading.Barrier(10)
+
+    def fit(self, data, setting):
+        self.begun.wait(timeout=60)
+        model = FitsTogether()
+        model.value = float(setting["size"] * data.count())
+        return model
+
+    def transform(self, data):
+        return data.withColumn("prediction", F.lit(self.value))
+
+
+def test_all_folds_and_settings_are_fitted_at_once(spark):
+    rows = spark.range(10).select((F.col("id") % 5).alias("fold"), F.lit(0.0).alias("label"))
+    errors = cross_validated_errors(rows, "fold", 5, FitsTogether(), [{"size": 1}, {"size": 2}],
+                                    RegressionEvaluator(metricName="rmse"), parallelism=10)
+    assert errors == [8.0, 16.0]
