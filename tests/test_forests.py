@@ -6,7 +6,7 @@ import threading
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
-from panelspark.operators.forest import cross_validated_errors, in_large_partitions
+from panelspark.operators.forest import cross_validated_errors, in_large_partitions, over_free_cores
 from panelspark.plans import models
 
 
@@ -42,6 +42,14 @@ def test_few_training_rows_lie_in_one_partition(spark):
     assert in_large_partitions(rows.where("false")).rdd.getNumPartitions() == 1
 
 
+def test_the_last_fit_spreads_many_rows_over_the_cores(spark):
+    rows = spark.range(0, 1000, numPartitions=1)
+    assert over_free_cores(rows, 4, 100).rdd.getNumPartitions() == 4
+    assert over_free_cores(rows, 4, 400).rdd.getNumPartitions() == 2
+    assert over_free_cores(rows, 4).rdd.getNumPartitions() == 1
+    assert over_free_cores(rows, 4, 100).count() == 1000
+
+
 class FitsTogether:
     """Predicts its setting times its training rows, once ten fits have begun."""
 
