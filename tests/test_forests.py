@@ -3,10 +3,15 @@
 import math
 import threading
 
+import numpy as np
+import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from panelspark.operators.forest import cross_validated_errors, in_large_partitions, over_free_cores
+from panelspark.operators.forest_regressor import ForestRegressor
+from panelspark.operators.trees import best_cuts, bin_edges, grow
 from panelspark.plans import models
 
 
@@ -71,3 +76,67 @@ def test_all_folds_and_settings_are_fitted_at_once(spark):
     errors = cross_validated_errors(rows, "fold", 5, FitsTogether(), [{"size": 1}, {"size": 2}],
                                     RegressionEvaluator(metricName="rmse"), parallelism=10)
     assert errors == [8.0, 16.0]
+
+
+def test_a_best_cut_lowers_the_squared_error_most():
+    random = np.random.default_rng(3)
+    for rows in (40, 4000):  # few rows for each code are sorted, many are counted
+        node, code = random.integers(0, 3, rows), random.integers(0, 900 if rows == 40 else 9, rows)
+        weight, label = random.integers(1, 4, rows).astype(float), random.normal(size=rows) + code
+        owner, gain, last = best_cuts(node, code, weight, weight * label)
+        assert owner.tolist() == [0, 1, 2]
+        for n in owner:
+            w, y, c = weight[node == n], label[node == n], code[node == n]
+
+            def error(part, w=w, y=y):
+                return np.sum(w[part] * (y[part] - np.average(y[part], weights=w[part])) ** 2)
+
+            gains = {cut: error(c >= 0) - error(c <= cut) - error(c > cut) for cut in set(c.tolist()) - {c.max()}}
+            assert math.isclose(gain[n], max(gains.values()), rel_tol=1e-9)
+            assert math.isclose(gains[last[n]], gain[n], rel_tol=1e-9)
+
+
+def test_a_deep_tree_tells_all_rows_apart_and_a_cut_one_keeps_means():
+    codes, label = np.arange(8, dtype=np.uint16)[:, None], np.arange(8.0) ** 2
+    nodes, mean, feature, _ = grow(codes, label, np.ones(8), 1, 20, [0])
+    assert sorted(mean[feature < 0]) == label.tolist() and mean[nodes == 1] == label.mean()
+    nodes, mean, feature, _ = grow(codes, label, np.ones(8), 1, 1, [0])
+    assert nodes.tolist() == [1, 2, 3] and feature.tolist() == [0, -1, -1]
+
+
+def test_frequent_values_leave_bins_to_the_others():
+    assert bin_edges(np.array([1.0, 2, 4]), 3).tolist() == [1.5, 3]
+    assert len(bin_edges(np.append(np.zeros(10_000), np.arange(1000)), 10)) == 9
+
+
+def test_large_nodes_are_split_before_tasks_grow_the_rest(spark):
+    rows = spark.range(0, 6000, numPartitions=3).selectExpr(
+        "cast(id % 60 as double) a", "cast((id * id) % 60 as double) label")
+    data = VectorAssembler(inputCols=["a"], outputCol="features").transform(rows).cache()
+    sizes = []
+    for rows_per_task in (10_000, 500):
+        forest = ForestRegressor(numTrees=5, maxDepth=30, maxBins=100, seed=4)
+        forest.rows_per_task = rows_per_task
+        model = forest.fit(data)
+        assert RegressionEvaluator(metricName="rmse").evaluate(model.transform(data)) < 1e-9
+        sizes.append([len(feature) for feature, _, _ in model.trees])
+    assert sizes[0] == sizes[1]
+    assert ForestRegressor(maxDepth=0).fit(data).transform(data).select("prediction").distinct().count() == 1
+
+
+def test_a_forest_grows_in_few_jobs_however_deep(spark):
+    data = VectorAssembler(inputCols=["id"], outputCol="features").transform(
+        spark.range(3000).selectExpr("id", "cast(id as double) label"))
+    spark.sparkContext.setJobGroup("deep-forest", "")
+    try:
+        ForestRegressor(numTrees=3, maxDepth=20, maxBins=3000).fit(data)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("deep-forest")) < 10
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_rows_without_a_feature_are_an_error(spark):
+    data = VectorAssembler(inputCols=["x"], outputCol="features", handleInvalid="keep").transform(
+        spark.sql("select cast(null as double) x, 1D label"))
+    with pytest.raises(Exception, match="a feature has no value"):
+        ForestRegressor().fit(data)
